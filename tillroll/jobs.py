@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import reports
-from tillroll.sources.tables import read_sales, read_stores
+from tillroll.plans import ingest, reports, text_reports
+from tillroll.session import run_folder
+from tillroll.sources.tables import read_sales, read_sales_lines, read_store_lines, read_stores
 
 
 def top_stores_by_net_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +56,50 @@ def store_floor_space(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_totals_with_floor_space(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.store_totals_with_floor_space(read_sales(spark, tables_dir), read_stores(spark, tables_dir))
+
+
+def _text_report_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = run_folder(spark, job)
+    return f"{run}/report", f"{run}/work"
+
+
+def top_stores_by_net_paid_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, work = _text_report_folders(spark, "top_stores_by_net_paid_report")
+    return text_reports.store_net_paid_report(spark, read_sales_lines(spark, tables_dir), out, work).result
+
+
+def top_items_by_quantity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, work = _text_report_folders(spark, "top_items_by_quantity_report")
+    return text_reports.item_quantity_report(spark, read_sales_lines(spark, tables_dir), out, work).result
+
+
+def top_days_by_net_paid_inc_tax_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, work = _text_report_folders(spark, "top_days_by_net_paid_inc_tax_report")
+    return text_reports.day_net_paid_inc_tax_report(spark, read_sales_lines(spark, tables_dir), out, work).result
+
+
+def daily_sales_counts_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, work = _text_report_folders(spark, "daily_sales_counts_report")
+    return text_reports.daily_counts_report(spark, read_sales_lines(spark, tables_dir), out, work).result
+
+
+def top_stores_by_floor_space_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out, work = _text_report_folders(spark, "top_stores_by_floor_space_report")
+    return text_reports.floor_space_report(
+        spark, read_sales_lines(spark, tables_dir), read_store_lines(spark, tables_dir), out, work
+    ).result
+
+
+def ingest_store_sales_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = read_sales_lines(spark, tables_dir).select("file_name", "line_number", "value")
+    run = ingest.ingest_sales_text(spark, lines, run_folder(spark, "ingest_store_sales_text"))
+    return run.accepted
+
+
+def sales_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.sales_line_rejects(read_sales_lines(spark, tables_dir))
+
+
+def ingest_store_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = ingest.ingest_store_text(spark, read_store_lines(spark, tables_dir), run_folder(spark, "ingest_store_text"))
+    return run.accepted
