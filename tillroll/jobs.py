@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import ingest, reports, text_reports
+from tillroll.plans import customer_analytics, data_quality, ingest, reports, store_analytics, text_reports
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_sales, read_sales_lines, read_store_lines, read_stores
 
@@ -103,3 +103,124 @@ def sales_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_store_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingest.ingest_store_text(spark, read_store_lines(spark, tables_dir), run_folder(spark, "ingest_store_text"))
     return run.accepted
+
+
+def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_sales(spark, tables_dir)
+
+
+def store_daily_net_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.store_daily_net_paid(_sales(spark, tables_dir))
+
+
+def store_running_net_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.store_running_net_paid(_sales(spark, tables_dir))
+
+
+def daily_store_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.daily_store_rank(_sales(spark, tables_dir))
+
+
+def top_items_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.top_items_per_store(_sales(spark, tables_dir))
+
+
+def monthly_net_paid_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.monthly_net_paid_by_store(_sales(spark, tables_dir))
+
+
+def yearly_store_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.yearly_store_growth(_sales(spark, tables_dir))
+
+
+def store_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.store_revenue_share(_sales(spark, tables_dir))
+
+
+def net_paid_per_floor_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.net_paid_per_floor_space(_sales(spark, tables_dir), read_stores(spark, tables_dir))
+
+
+def net_paid_rollup_by_state_store_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.net_paid_rollup_by_state_store_year(_sales(spark, tables_dir), read_stores(spark, tables_dir))
+
+
+def net_paid_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.net_paid_by_city(_sales(spark, tables_dir), read_stores(spark, tables_dir))
+
+
+def daily_counts_with_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.daily_counts_with_gaps(_sales(spark, tables_dir))
+
+
+def moving_average_daily_net_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.moving_average_daily_net_paid(_sales(spark, tables_dir))
+
+
+def store_day_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.store_day_anomalies(_sales(spark, tables_dir))
+
+
+def loss_making_lines_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.loss_making_lines_by_store(_sales(spark, tables_dir))
+
+
+def promotion_effect_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.promotion_effect_by_store(_sales(spark, tables_dir))
+
+
+def ticket_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_analytics.ticket_totals(_sales(spark, tables_dir))
+
+
+def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_analytics.basket_size_histogram(_sales(spark, tables_dir))
+
+
+def customer_spend_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_analytics.customer_spend_totals(_sales(spark, tables_dir))
+
+
+def top_customers_by_net_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_analytics.top_customers_by_net_paid(_sales(spark, tables_dir))
+
+
+def distinct_customers_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_analytics.distinct_customers_per_store(_sales(spark, tables_dir))
+
+
+def sales_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.sales_null_profile(_sales(spark, tables_dir))
+
+
+def orphan_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.orphan_store_sales(_sales(spark, tables_dir), read_stores(spark, tables_dir))
+
+
+def stores_without_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.stores_without_sales(_sales(spark, tables_dir), read_stores(spark, tables_dir))
+
+
+def duplicate_sale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.duplicate_sale_rows(_sales(spark, tables_dir))
+
+
+def conflicting_sale_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.conflicting_sale_keys(_sales(spark, tables_dir))
+
+
+def amount_consistency_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.amount_consistency_violations(_sales(spark, tables_dir))
+
+
+def deduplicated_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.deduplicated_store_sales(
+        _sales(spark, tables_dir), run_folder(spark, "deduplicated_store_sales"))
+
+
+def store_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.store_key_conflicts(read_stores(spark, tables_dir))
+
+
+def current_store_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return data_quality.current_store_versions(read_stores(spark, tables_dir))
