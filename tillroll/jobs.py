@@ -7,7 +7,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customer_analytics, data_quality, ingest, reports, store_analytics, text_reports
+from tillroll.plans import (
+    baskets,
+    customer_analytics,
+    data_quality,
+    ingest,
+    models,
+    reports,
+    sketches,
+    store_analytics,
+    text_reports,
+)
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_sales, read_sales_lines, read_store_lines, read_stores
 
@@ -224,3 +234,47 @@ def store_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_store_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return data_quality.current_store_versions(read_stores(spark, tables_dir))
+
+
+def approx_distinct_customers_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_per_store(_sales(spark, tables_dir))
+
+
+def approx_distinct_items_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_items_per_day(_sales(spark, tables_dir))
+
+
+def approx_net_paid_quantiles_per_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_net_paid_quantiles_per_store(_sales(spark, tables_dir))
+
+
+def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_items(_sales(spark, tables_dir))
+
+
+def sample_sales_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.sample_sales_by_store(_sales(spark, tables_dir))
+
+
+def frequent_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_item_pairs(_sales(spark, tables_dir))
+
+
+def frequent_item_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.frequent_item_sets(_sales(spark, tables_dir))
+
+
+def item_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.item_association_rules(_sales(spark, tables_dir))
+
+
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_segments(_sales(spark, tables_dir))
+
+
+def daily_net_paid_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.daily_net_paid_forecast(_sales(spark, tables_dir))
+
+
+def customer_return_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_return_propensity(_sales(spark, tables_dir))
