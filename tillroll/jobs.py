@@ -6,12 +6,14 @@ the analyses themselves take DataFrames and parameters (see `tillroll.plans`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans import (
     baskets,
     customer_analytics,
     data_quality,
     ingest,
+    loads,
     models,
     reports,
     sketches,
@@ -278,3 +280,50 @@ def daily_net_paid_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_return_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.customer_return_propensity(_sales(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.late_arrival_report(read_sales_lines(spark, tables_dir))
+
+
+def sales_by_month_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.sales_by_month_partitioned_write(
+        _sales(spark, tables_dir), run_folder(spark, "sales_by_month_partitioned_write"))
+
+
+LOAD_RUNS = 4
+
+
+def append_sales_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every extract file in a few runs, oldest files first, each run committed once."""
+    lines = read_sales_lines(spark, tables_dir)
+    table = run_folder(spark, "append_sales_drops")
+    files = lines.select("file_name").distinct().count()
+    per_run = max(1, -(-files // LOAD_RUNS))
+    while loads.load_new_files(spark, lines, table, per_run):
+        pass
+    return loads.read_loaded_sales(spark, table)
+
+
+def merge_sales_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the extract lines year of arrival by year of arrival, then read the merged table."""
+    lines = read_sales_lines(spark, tables_dir)
+    table = run_folder(spark, "merge_sales_corrections")
+    arrival_year = F.year("loaded_at")
+    years = [r[0] for r in lines.select(arrival_year.alias("y")).distinct().orderBy("y").collect()]
+    for y in years:
+        loads.merge_corrections(spark, lines.where(arrival_year == y), table)
+    return loads.read_corrections(spark, table)
+
+
+def store_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the current rows of the raw store extract into the store history.
+
+    The load date is the day after the latest date the history mentions.
+    """
+    history = read_stores(spark, tables_dir)
+    run = run_folder(spark, "store_history_merge")
+    loaded = ingest.ingest_store_text(spark, read_store_lines(spark, tables_dir), f"{run}/extract")
+    extract = loaded.accepted.where(F.col("s_rec_end_date").isNull())
+    last = history.agg(F.max(F.greatest("s_rec_start_date", "s_rec_end_date"))).first()[0]
+    return loads.store_history_merge(history, extract, F.date_add(F.lit(last), 1))
