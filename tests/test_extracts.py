@@ -41,6 +41,7 @@ LINES = [
     ("b.dat", 3, sale_line(item="١٢")),
     ("b.dat", 4, sale_line(ticket="99999999999")),
     ("b.dat", 5, sale_line(qty="99999999999")),
+    ("b.dat", 6, sale_line(qty="5\r")),
 ]
 
 
@@ -69,6 +70,7 @@ def test_reasons(lines):
     assert got[("b.dat", 3)] == ("bad_number", 2)
     assert got[("b.dat", 4)] == (None, None)
     assert got[("b.dat", 5)] == ("bad_number", 10)
+    assert got[("b.dat", 6)] == ("bad_number", 10)
 
 
 def test_typed_values(lines):
@@ -92,13 +94,13 @@ def test_store_net_paid_report_counts_rejects(spark, scratch, lines):
     run = text_reports.store_net_paid_report(spark, lines, f"{scratch}/out", f"{scratch}/work",
                                              k=10, start=2451000, end=2451003)
     assert [tuple(r) for r in run.result.collect()] == [
-        (3, Decimal("-0.25")), (4, Decimal("1.50")), (2, Decimal("200.50")), (1, Decimal("700.00"))]
-    # The report reads only day, store and net paid, so store 1 collects seven
+        (3, Decimal("-0.25")), (4, Decimal("1.50")), (2, Decimal("200.50")), (1, Decimal("800.00"))]
+    # The report reads only day, store and net paid, so store 1 collects eight
     # lines whose other fields are damaged; a.dat:7 (net paid 1,234.50) is the
     # only qualifying line that fails to parse.
     assert run.rejected == 1
     text = spark.read.text(run.output).collect()
-    assert [r.value for r in text] == ["3\t-0.25", "4\t1.5", "2\t200.5", "1\t700.0"]
+    assert [r.value for r in text] == ["3\t-0.25", "4\t1.5", "2\t200.5", "1\t800.0"]
     with pytest.raises(Exception):
         text_reports.store_net_paid_report(spark, lines, run.output, f"{scratch}/work2")
 

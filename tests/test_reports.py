@@ -1,5 +1,5 @@
 """The five ranking and counting reports: hand-checked rows, edge cases and
-agreement with reference SQL on the generated tables."""
+agreement with SQL statements of the same results."""
 
 from __future__ import annotations
 
@@ -158,7 +158,7 @@ ORACLE_CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", ORACLE_CASES, ids=[c[0] for c in ORACLE_CASES])
-def test_matches_reference_sql(spark, tables_root, folder, name, sql, ordered):
+def test_matches_sql(spark, tables_root, folder, name, sql, ordered):
     tables_dir = f"{tables_root}/{folder}"
     got = getattr(jobs, name)(spark, tables_dir).collect()
     want = duck(tables_dir).execute(sql).fetchall()

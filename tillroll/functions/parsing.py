@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Plain numbers as the extracts write them.
-PLAIN_INT_PATTERN = r"^-?[0-9]+$"
-PLAIN_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# `\z` is the absolute end: Java's `$` would also accept a final line break.
+PLAIN_INT_PATTERN = r"^-?[0-9]+\z"
+PLAIN_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Characters that separate records in the whitespace-tokenised reading:
 # space, tab, line feed, carriage return and form feed.
