@@ -140,6 +140,7 @@ TEXT_ORACLE = [
     ("top_items_by_quantity_report", text_reports.ITEM_QUANTITY_REPORT_SQL),
     ("daily_sales_counts_report", text_reports.DAILY_COUNTS_REPORT_SQL),
     ("top_days_by_net_paid_inc_tax_report", text_reports.DAY_NET_PAID_INC_TAX_REPORT_SQL),
+    ("top_stores_by_floor_space_report", text_reports.FLOOR_SPACE_REPORT_SQL),
 ]
 
 

@@ -327,3 +327,11 @@ def store_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     extract = loaded.accepted.where(F.col("s_rec_end_date").isNull())
     last = history.agg(F.max(F.greatest("s_rec_start_date", "s_rec_end_date"))).first()[0]
     return loads.store_history_merge(history, extract, F.date_add(F.lit(last), 1))
+
+
+def top_stores_by_net_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.top_stores_by_net_profit(_sales(spark, tables_dir))
+
+
+def weekday_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_analytics.weekday_sales_profile(_sales(spark, tables_dir))

@@ -448,3 +448,59 @@ SELECT ss_store_sk, COALESCE(ss_promo_sk > 0, FALSE) AS promoted, COUNT(*) AS li
   COALESCE(SUM(ss_quantity), 0) AS quantity, COALESCE(SUM(ss_net_paid), 0) AS net_paid
 FROM store_sales WHERE ss_store_sk IS NOT NULL GROUP BY 1, 2
 """
+
+
+def top_stores_by_net_profit(
+    sales: DataFrame, k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END
+) -> DataFrame:
+    """The k stores with the largest total net profit over [start, end], largest first.
+
+    Rows need a day in range, a store and a net profit; ties go to the larger
+    store key. Profit is often negative, so a store may rank with a loss.
+    """
+    check_k(k)
+    totals = (
+        require_present(in_day_range(sales, start, end), "ss_store_sk", "ss_net_profit")
+        .groupBy("ss_store_sk").agg(F.sum("ss_net_profit").alias("net_profit"),
+                                    F.count(F.lit(1)).alias("line_count"))
+    )
+    order = [F.col("net_profit").desc(), F.col("ss_store_sk").desc()]
+    return totals.orderBy(*order).limit(k).orderBy(*order)
+
+
+TOP_STORES_BY_NET_PROFIT_SQL = """
+SELECT ss_store_sk, SUM(ss_net_profit) AS net_profit, COUNT(*) AS line_count FROM store_sales
+WHERE ss_sold_date_sk BETWEEN 2450815 AND 2451179 AND ss_store_sk IS NOT NULL AND ss_net_profit IS NOT NULL
+GROUP BY 1 ORDER BY net_profit DESC, ss_store_sk DESC LIMIT 10
+"""
+
+
+def weekday_sales_profile(sales: DataFrame) -> DataFrame:
+    """Per store and weekday (1 = Sunday .. 7 = Saturday): sale days, and average
+    lines and net paid per sale day.
+
+    The average is over days with at least one line of that store, counted from
+    rows with store and day present; net paid sums the present values.
+    """
+    days = (
+        require_present(sales, "ss_store_sk", "ss_sold_date_sk")
+        .groupBy("ss_store_sk", "ss_sold_date_sk")
+        .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("ss_net_paid"), F.lit(0)).alias("net_paid"))
+    )
+    weekday = F.dayofweek(F.date_from_unix_date(F.col("ss_sold_date_sk") - F.lit(2440588)))
+    return days.groupBy("ss_store_sk", weekday.alias("weekday")).agg(
+        F.count(F.lit(1)).alias("sale_days"),
+        (F.sum("lines") / F.count(F.lit(1))).alias("avg_lines"),
+        (F.sum("net_paid").cast("double") / F.count(F.lit(1))).alias("avg_net_paid"),
+    )
+
+
+WEEKDAY_SALES_PROFILE_SQL = """
+WITH d AS (
+  SELECT ss_store_sk, ss_sold_date_sk, COUNT(*) AS lines, COALESCE(SUM(ss_net_paid), 0) AS net_paid
+  FROM store_sales WHERE ss_store_sk IS NOT NULL AND ss_sold_date_sk IS NOT NULL GROUP BY 1, 2)
+SELECT ss_store_sk, CAST(dayofweek(DATE '1970-01-01' + CAST(ss_sold_date_sk - 2440588 AS INTEGER)) + 1 AS INTEGER) AS weekday,
+  COUNT(*) AS sale_days, CAST(SUM(lines) AS DOUBLE) / COUNT(*) AS avg_lines,
+  CAST(SUM(net_paid) AS DOUBLE) / COUNT(*) AS avg_net_paid
+FROM d GROUP BY 1, 2
+"""

@@ -312,3 +312,28 @@ SELECT day AS ss_sold_date_sk, SUM(amt) AS net_paid_inc_tax FROM t
 WHERE day BETWEEN 2450815 AND 2451179 AND amt IS NOT NULL
 GROUP BY day ORDER BY net_paid_inc_tax DESC, ss_sold_date_sk DESC LIMIT 10
 """
+
+FLOOR_SPACE_REPORT_SQL = f"""
+WITH f AS ({_SPLIT_LINES}),
+c AS (SELECT NULLIF(f[1], '') AS d, NULLIF(f[8], '') AS s, NULLIF(f[21], '') AS p FROM f),
+t AS (
+  SELECT CASE WHEN regexp_full_match(d, '-?[0-9]+') THEN TRY_CAST(d AS INTEGER) END AS day,
+         CASE WHEN regexp_full_match(s, '-?[0-9]+') THEN TRY_CAST(s AS INTEGER) END AS store,
+         CASE WHEN regexp_full_match(p, '-?[0-9]+([.][0-9]{{1,2}})?') THEN TRY_CAST(p AS DECIMAL(12,2)) END AS paid
+  FROM c WHERE d IS NOT NULL AND s IS NOT NULL AND p IS NOT NULL),
+totals AS (
+  SELECT store, SUM(paid) AS net_paid FROM t
+  WHERE day BETWEEN 2450815 AND 2451179 AND store IS NOT NULL AND paid IS NOT NULL
+  GROUP BY store HAVING SUM(paid) <> 0),
+sf AS (
+  SELECT string_split(CASE WHEN ends_with(value, chr(13)) THEN left(value, length(value) - 1) ELSE value END, '|') AS f
+  FROM store_text),
+floors AS (
+  SELECT TRY_CAST(f[1] AS INTEGER) AS k, MAX(TRY_CAST(f[8] AS INTEGER)) AS floor_space FROM sf
+  WHERE regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[8], '-?[0-9]+')
+    AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL
+  GROUP BY 1)
+SELECT store AS ss_store_sk, CAST(COALESCE(floor_space, 0) AS INTEGER) AS floor_space, net_paid
+FROM totals LEFT JOIN floors ON store = k
+ORDER BY floor_space DESC, net_paid DESC, ss_store_sk DESC LIMIT 10
+"""
