@@ -93,3 +93,12 @@ def test_typed_text_readers_feed_the_table_reports(spark, files):
     assert sales.count() == 14 and stores.count() == 6
     got = [tuple(r) for r in reports.top_stores_by_floor_space(sales, stores, 3, START, END).collect()]
     assert [r[0] for r in got] == [4, 3, 2]
+
+
+def test_floor_space_report_reads_only_key_and_floor(spark, files):
+    # Store 5's line has a malformed date, which this report does not read.
+    (files / "store.dat").write_text(STORES + "5|S5|1997-13-45|||Store 5|20|100|\n")
+    run = text_reports.floor_space_report(
+        spark, read_lines(spark, str(files / "sales.dat")), read_lines(spark, str(files / "store.dat")),
+        str(files / "r6"), str(files / "w6"), 10, START, END)
+    assert _report(spark, run.output)[4] == "5\t100\t400.0"

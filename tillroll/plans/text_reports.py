@@ -34,7 +34,7 @@ from tillroll.operators.filters import check_day_range, check_k
 from tillroll.operators.joins import with_floor_space
 from tillroll.operators.ranking import top_k
 from tillroll.sinks.text import read_totals, write_report, write_totals
-from tillroll.sources.extracts import parse_store_lines, split_records
+from tillroll.sources.extracts import split_records
 
 OK, REJECT, SKIP = "ok", "reject", "skip"
 
@@ -205,8 +205,9 @@ def floor_space_report(
     """K stores ranked by floor space, then net paid, from both raw extracts.
 
     Sales qualify as in the store net-paid report; groups totalling exactly 0
-    are dropped. Store lines need a key and floor space; blank, short or
-    unparsable ones are skipped and counted. A key with several floor spaces
+    are dropped. A store line gives (key, floor space) from fields 0 and 7;
+    a blank or short line, or one whose key or floor space is missing or not
+    a plain integer, is skipped and counted. Other store fields are not read. A key with several floor spaces
     takes the largest; a store without one ranks with floor space 0.
     """
     check_k(k)
@@ -224,12 +225,12 @@ def floor_space_report(
     )
     totals = totals.where(F.col("net_paid") != 0)
 
-    stores = parse_store_lines(store_lines.select("value"))
-    good = F.col("reason").isNull()
+    sf = _fields(store_lines)
+    key, floor = parse_int(field("f", 0)), parse_int(field("f", 7))
+    good = key.isNotNull() & floor.isNotNull()
     floors_path = f"{work}/floors"
-    (stores.groupBy(F.when(good, F.col("s_store_sk")).alias("s_store_sk"))
-     .agg(F.max(F.when(good, F.col("s_floor_space"))).alias("s_floor_space"),
-          F.count_if(~good).alias("_skipped"))
+    (sf.groupBy(F.when(good, key).alias("s_store_sk"))
+     .agg(F.max(F.when(good, floor)).alias("s_floor_space"), F.count_if(~good).alias("_skipped"))
      .write.mode("errorifexists").parquet(floors_path))
     floors_all = spark.read.parquet(floors_path)
     skipped_row = floors_all.where(F.col("s_store_sk").isNull()).select("_skipped").first()
