@@ -140,19 +140,31 @@ def start_top_stores(
 ) -> StreamingQuery:
     """Keep a ranked list of the k stores with the largest net paid so far.
 
-    Each micro-batch merges its changed store totals into `output`/totals and
-    writes a fresh top-k snapshot to `output`/top; the totals are one row per
-    store, so ranking them is a small bounded top-K.
+    Each micro-batch merges its changed store totals into the previous batch's
+    snapshot of all store totals (`output`/totals/batch_id=<n>) and writes a
+    fresh top-k list to `output`/top. A batch reads one snapshot of one row
+    per store, so its cost does not grow with the age of the stream, and a
+    re-run batch rewrites the same folders.
     """
     check_k(k)
     totals_path, top_path = f"{output}/totals", f"{output}/top"
-    write_totals = keyed_delta_sink(totals_path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        write_totals(batch, batch_id)
-        current = read_latest(batch.sparkSession, totals_path, ["ss_store_sk"])
-        ranked = rank_stores(current, k)
-        ranked.write.mode("overwrite").parquet(f"{top_path}/batch_id={batch_id}")
+        session = batch.sparkSession
+        changed = batch.select("ss_store_sk", "net_paid", "line_count")
+        current = changed
+        if batch_id > 0:
+            try:
+                previous = session.read.parquet(f"{totals_path}/batch_id={batch_id - 1}")
+                current = previous.join(changed, "ss_store_sk", "left_anti").unionByName(changed)
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                current = read_latest(session, totals_path, ["ss_store_sk"]).join(
+                    changed, "ss_store_sk", "left_anti").unionByName(changed)
+        snapshot = f"{totals_path}/batch_id={batch_id}"
+        current.write.mode("overwrite").parquet(snapshot)
+        rank_stores(session.read.parquet(snapshot), k).write.mode("overwrite").parquet(f"{top_path}/batch_id={batch_id}")
 
     totals = _store_totals(sales_line_stream(spark, landing, files_per_batch))
     writer = totals.writeStream.outputMode("update").foreachBatch(refresh)
