@@ -192,7 +192,7 @@ def test_return_model_beats_chance_on_held_out_period(spark, tables_root):
     sales = _sales(spark, tables_root, "sf0.01")
     end = sales.agg(F.max("ss_sold_date_sk")).first()[0]
     model, _ = models.return_propensity_model(sales, end - 360, 90)
-    held_out = models._labelled(sales, end - 180, 90)
+    held_out = models.labelled_customers(sales, end - 180, 90)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(held_out))
     assert auc > 0.55

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.functions.calendar import date_to_day_key, day_key_to_date
 from tillroll.functions.parsing import field, parse_int, parse_money, reaches, split_fields, strip_final_cr
 from tillroll.operators.filters import check_k
-from tillroll.plans.ingest import ACCEPTED, _route
+from tillroll.plans.ingest import ACCEPTED, route_outcome
 from tillroll.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
 from tillroll.sources.extracts import parse_sales_lines
 from tillroll.streaming.sinks import keyed_delta_sink, read_last_batch, read_latest
@@ -57,7 +57,7 @@ def _fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_f", split_fields(strip_final_cr(F.col("value"))))
 
 
-def _store_net_paid_lines(lines: DataFrame) -> DataFrame:
+def store_net_paid_lines(lines: DataFrame) -> DataFrame:
     """Lines whose day, store and net paid are present and parse."""
     f = _fields(lines)
     parsed = f.select(
@@ -81,7 +81,7 @@ def start_sales_ingest(
     One file sink partitioned by outcome holds both; its commit log makes every
     line appear exactly once however often the job restarts.
     """
-    routed = _route(parse_sales_lines(sales_line_stream(spark, landing, files_per_batch)))
+    routed = route_outcome(parse_sales_lines(sales_line_stream(spark, landing, files_per_batch)))
     writer = routed.writeStream.format("parquet").partitionBy("outcome").outputMode("append")
     return _start(writer, checkpoint, trigger, "sales_ingest", output)
 
@@ -115,8 +115,8 @@ def read_daily_sales_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_latest(spark, output, ["ss_sold_date_sk"])
 
 
-def _store_totals(lines: DataFrame) -> DataFrame:
-    return _store_net_paid_lines(lines).groupBy("ss_store_sk").agg(
+def store_totals(lines: DataFrame) -> DataFrame:
+    return store_net_paid_lines(lines).groupBy("ss_store_sk").agg(
         F.sum("ss_net_paid").alias("net_paid"), F.count(F.lit(1)).alias("line_count"))
 
 
@@ -125,7 +125,7 @@ def start_store_net_paid(
     trigger: str = "available_now", files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep each store's total net paid and line count current."""
-    totals = _store_totals(sales_line_stream(spark, landing, files_per_batch))
+    totals = store_totals(sales_line_stream(spark, landing, files_per_batch))
     writer = totals.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output))
     return _start(writer, checkpoint, trigger, "store_net_paid")
 
@@ -166,7 +166,7 @@ def start_top_stores(
         current.write.mode("overwrite").parquet(snapshot)
         rank_stores(session.read.parquet(snapshot), k).write.mode("overwrite").parquet(f"{top_path}/batch_id={batch_id}")
 
-    totals = _store_totals(sales_line_stream(spark, landing, files_per_batch))
+    totals = store_totals(sales_line_stream(spark, landing, files_per_batch))
     writer = totals.writeStream.outputMode("update").foreachBatch(refresh)
     return _start(writer, checkpoint, trigger, "top_stores")
 
@@ -205,7 +205,7 @@ def start_store_day_totals_with_cutoff(
     load order. Dropped lines are counted by a second query on the same files.
     Returns (totals query, dropped-lines query).
     """
-    lines = _store_net_paid_lines(sales_line_stream(spark, landing, files_per_batch))
+    lines = store_net_paid_lines(sales_line_stream(spark, landing, files_per_batch))
     lag = _lag_days(lines)
     kept = lines.where(lag <= max_lag).withColumn(
         "deadline", F.to_timestamp(F.date_add(day_key_to_date("ss_sold_date_sk"), max_lag + 1)))
