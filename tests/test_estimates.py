@@ -196,3 +196,26 @@ def test_return_model_beats_chance_on_held_out_period(spark, tables_root):
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
         model.transform(held_out))
     assert auc > 0.55
+
+
+def test_forecast_beats_flat_baselines_on_held_out_weeks(spark, tables_root):
+    sales = _sales(spark, tables_root, "sf0.1")
+    rows = sales.where(F.col("ss_store_sk").isNotNull() & F.col("ss_sold_date_sk").isNotNull()
+                       & F.col("ss_net_paid").isNotNull())
+    end = rows.agg(F.max("ss_sold_date_sk")).first()[0]
+    cutoff = end - 28
+    train = rows.where(F.col("ss_sold_date_sk") <= cutoff)
+    forecast = models.daily_net_paid_forecast(train, horizon=28)
+    actual = rows.where(F.col("ss_sold_date_sk") > cutoff).groupBy("ss_store_sk", "ss_sold_date_sk").agg(
+        F.sum("ss_net_paid").cast("double").alias("actual"))
+    flat = train.where(F.col("ss_sold_date_sk") > cutoff - 56).groupBy("ss_store_sk").agg(
+        (F.sum(F.col("ss_net_paid").cast("double")) / 56).alias("flat"))
+    joined = forecast.join(actual, ["ss_store_sk", "ss_sold_date_sk"], "left").join(flat, "ss_store_sk", "left") \
+        .fillna({"actual": 0.0, "flat": 0.0})
+    err = joined.agg(
+        F.avg(F.abs(F.col("forecast_net_paid") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("actual"))).alias("zero"),
+        F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat"),
+    ).first()
+    assert err["model"] <= err["zero"]
+    assert err["model"] < err["flat"]
