@@ -29,6 +29,8 @@ from tillroll.session import run_folder
 WINDOW, ANCHOR_WORDS = 20, 4
 #: Occurrences of an anchor from which its windows are filed one by one.
 COMMON = 20_000
+#: Passages that a task holds before it sends them on.
+PASSAGES = 50_000
 #: Stands for a document without an id, which comes before all others.
 NO_ID = -(1 << 63)
 
@@ -129,61 +131,75 @@ def _anchors(documents: DataFrame) -> DataFrame:
 
 
 def _passages(marked: DataFrame) -> DataFrame:
-    """The words of every run whose anchor repeats: shard, words, and its place (id, start)."""
+    """The words of every run whose anchor repeats: shard, words, and its place (id, start).
+
+    Equal passages that a task meets in a row of documents go out once, with their first place.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["shard", "words", "id", "start"]
+        places: dict[tuple[int, bytes], tuple[int, int]] = {}
+
+        def rows() -> pa.RecordBatch:
+            shards, words = zip(*places, strict=True)
+            keys, starts = zip(*places.values(), strict=True)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (shards, words, keys, starts)], ["shard", "words", "id", "start"])
+
+        def note(shard: int, words: bytes, place: tuple[int, int]) -> None:
+            places[shard, words] = min(place, places.get((shard, words), place))
+
         for batch in batches:
-            rows: list[tuple[int, bytes, int, int]] = []
-            for key, text, runs in zip(*batch.columns, strict=True):
+            for key, document, runs in zip(*batch.columns, strict=True):
                 if not runs.is_valid:
                     continue
-                words = split_words(text.as_py())
+                key, words = key.as_py(), split_words(document["text"].as_py())
                 for run in runs.as_py():
                     start, end = run["start"], run["start"] + run["windows"]
                     if run["common"]:
                         for k in range(start, end):
                             window = b" ".join(words[k : k + WINDOW])
-                            rows.append((xxhash.xxh64_intdigest(window) - (1 << 63), window, key.as_py(), k))
+                            note(xxhash.xxh64_intdigest(window) - (1 << 63), window, (key, k))
                     else:
-                        rows.append((run["anchor"], b" ".join(words[start : end + WINDOW - 1]), key.as_py(), start))
-                if len(rows) > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names)
+                        note(run["anchor"], b" ".join(words[start : end + WINDOW - 1]), (key, start))
+                if len(places) > PASSAGES:
+                    yield rows()
+                    places.clear()
+        if places:
+            yield rows()
 
-    return marked.select("id", "text", "runs").mapInArrow(cut, "shard long, words binary, id long, start long")
+    return marked.select("id", "document", "runs").mapInArrow(cut, "shard long, words binary, id long, start long")
 
 
 def _first_places(passages: DataFrame) -> DataFrame:
     """Windows of repeated runs that are no repeats themselves: id, start, and one bit per window from there."""
-    place = F.min(F.struct("id", "start")).alias("place")
-    distinct = passages.groupBy("shard", "words").agg(place).select("shard", "place.*", "words")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((x[0].as_py(), x[1].as_py(), x[2].as_py(), x[3].as_py()) for batch in batches for x in zip(*batch.columns, strict=True))
+        rows = ([y.as_py() for y in x] for batch in batches for x in zip(*batch.columns, strict=True))
         found: list[tuple[int, int, int]] = []
         for _, members in groupby(rows, lambda x: x[0]):
             automaton, waiting = None, None
-            for _, key, start, joined in members:
+            for _, joined, key, start in members:
+                if joined == waiting:
+                    continue
                 words = joined.split(b" ")
                 new = (1 << len(words) - WINDOW + 1) - 1
-                if waiting:  # a shard with one passage needs no automaton
-                    automaton = automaton or Automaton()
-                    automaton.add(waiting)
+                if waiting is not None:  # a shard with one passage needs no automaton
+                    if automaton is None:
+                        automaton = Automaton()
+                        automaton.add(waiting.split(b" "))
                     lengths = automaton.matches(words)[WINDOW - 1 :]
                     new = sum(1 << k for k, length in enumerate(lengths) if length < WINDOW)
-                waiting = words
+                    if new:
+                        automaton.add(words)
                 if new:
+                    waiting = joined
                     found.append((key, start, new))
-            if len(found) > 50_000:
+            if len(found) > PASSAGES:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["id", "start", "new"])
                 found = []
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["id", "start", "new"])
 
-    return distinct.repartition("shard").sortWithinPartitions("shard", "id", "start").mapInArrow(match, "id long, start long, new long")
+    return passages.repartition("shard").sortWithinPartitions("shard", "id", "start").mapInArrow(match, "id long, start long, new long")
 
 
 def _without_repeats(texts: pa.Array, runs: pa.Array, firsts: pa.Array) -> pa.Array:
@@ -229,7 +245,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     runs = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list(F.struct("start", "windows", "anchor", "common")).alias("runs"))
     rows = documents.select(key, F.struct(*[F.col(f"`{x}`") for x in documents.columns]).alias("document"))
     marked = rows.join(runs, "id", "left")
-    firsts = _first_places(_passages(marked.select("id", F.col("document.text").alias("text"), "runs")))
+    firsts = _first_places(_passages(marked))
     firsts = firsts.groupBy("id").agg(F.collect_list(F.struct("start", "new")).alias("firsts"))
     without_repeats = F.arrow_udf(_without_repeats, "struct<n_words:bigint, n_removed:bigint, kept:string>")
     found = marked.join(firsts, "id", "left").withColumn("found", without_repeats("document.text", "runs", "firsts"))
