@@ -238,10 +238,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     folder = run_folder(spark, "repeated_passages")
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
-    _anchors(documents.select(key, "text")).write.parquet(folder)
-    anchors = spark.read.parquet(folder)
+    anchors = _anchors(documents.select(key, "text"))
     repeated = anchors.groupBy("anchor").count().where("count > 1")
-    repeated = repeated.select("anchor", (F.col("count") > COMMON).alias("common"))
+    repeated.select("anchor", (F.col("count") > COMMON).alias("common")).write.parquet(folder)
+    repeated = spark.read.parquet(folder)  # a plain table, so that the join can split a common anchor's rows
     runs = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list(F.struct("start", "windows", "anchor", "common")).alias("runs"))
     rows = documents.select(key, F.struct(*[F.col(f"`{x}`") for x in documents.columns]).alias("document"))
     marked = rows.join(runs, "id", "left")
