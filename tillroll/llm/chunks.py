@@ -24,7 +24,7 @@ WORDS = re.compile(rf"{PLAIN_WORD}|[^{SPACE}]+")
 ONE_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 #: Entries a task keeps. A full memory is emptied; frequent words are back at once.
-REMEMBERED = 700_000
+REMEMBERED = 400_000
 
 
 def byte_alphabet() -> list[str]:

@@ -12,6 +12,7 @@ the share of equal samples over the whole fingerprint confirms them.
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ BANDS = 32
 WALK = 4096
 STEPS = 2 * WALK
 #: Characters walked at once.
-BATCH = 8_000_000
+BATCH = 4_000_000
 LARGEST_BUCKET = 2048
 
 
@@ -98,18 +99,18 @@ def _walk(texts: list[str]) -> np.ndarray:
     return found.reshape(len(texts), SAMPLES)
 
 
-def text_fingerprints(texts: list[str | None]) -> list[str]:
+def text_fingerprints(texts: Iterable[str | None]) -> list[str]:
     """Fingerprints of whole texts as hexadecimal digits; null counts as empty."""
     found: list[str] = []
     batch: list[str] = []
     size = 0
-    for k, text in enumerate(texts):
+    for text in texts:
         batch.append(text or "")
         size += len(batch[-1])
-        if size > BATCH or k == len(texts) - 1:
+        if size > BATCH:
             found += [x.tobytes().hex() for x in _walk(batch)]
             batch, size = [], 0
-    return found
+    return found + [x.tobytes().hex() for x in _walk(batch)] if batch else found
 
 
 def fingerprint(text: Column) -> Column:
@@ -117,7 +118,7 @@ def fingerprint(text: Column) -> Column:
 
     @F.arrow_udf("string")
     def of(texts: pa.Array) -> pa.Array:
-        return pa.array(text_fingerprints(texts.to_pylist()), pa.string())
+        return pa.array(text_fingerprints(x.as_py() for x in texts), pa.string())
 
     return of(text)
 

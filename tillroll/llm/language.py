@@ -67,15 +67,14 @@ class LanguageModel:
         """Language, score from 0 to 1, and whether another language is about as near."""
         found = [(UNKNOWN, 0.0, True)] * len(texts)
         known = [k for k, text in enumerate(texts) if text and LETTER.search(text)] if self.languages else []
-        for at in range(0, len(known), 1024):
-            some = known[at : at + 1024]
-            losses = self.losses(np.array([letter_groups(texts[k]) for k in some]))
+        if known:
+            losses = self.losses(np.array([letter_groups(texts[k]) for k in known]))
             order = np.argsort(losses, axis=1, kind="stable")
             likely = np.exp(-len(self.reliability) * (losses - losses.min(axis=1, keepdims=True)))
             scores = 1 / likely.sum(axis=1)
             ranked = np.take_along_axis(losses, order, axis=1)
-            doubt = ranked[:, 0] > AMBIGUOUS * ranked[:, 1] if len(self.languages) > 1 else np.zeros(len(some), bool)
-            for k, best, score, unsure in zip(some, order[:, 0], scores, doubt, strict=True):
+            doubt = ranked[:, 0] > AMBIGUOUS * ranked[:, 1] if len(self.languages) > 1 else np.zeros(len(known), bool)
+            for k, best, score, unsure in zip(known, order[:, 0], scores, doubt, strict=True):
                 found[k] = (self.languages[best], float(score), bool(unsure))
         return found
 
@@ -134,7 +133,7 @@ def identify(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang:string, score:double, ambiguous:boolean>")
     def of(texts: pa.Array) -> pa.Array:
-        found = model.predict(texts.to_pylist())
+        found = [x for at in range(0, len(texts), 1024) for x in model.predict(texts[at : at + 1024].to_pylist())]
         names, scores, doubts = zip(*found, strict=True) if found else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(doubts, pa.bool_())],
