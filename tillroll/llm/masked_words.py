@@ -37,19 +37,26 @@ BATCH, SLICE = 512, 65_536
 DISTINCT = 300_000
 
 
+class WordNumbers(dict):
+    """Numbers of the frequent words; any other word has its ending's class as its number."""
+
+    def __missing__(self, word: str) -> int:
+        return ending_class(word)
+
+
 @dataclass
 class WordClasses:
-    """Class and log share of its class of each frequent word; the same for the other words by ending."""
+    """Class, and log share of its class, by a word's number."""
 
-    known: dict[str, tuple[int, float]]
-    rare: np.ndarray
+    numbers: WordNumbers
+    classes: np.ndarray
+    shares: np.ndarray
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Class and log share of each word of a text."""
-        get, rare = self.known.get, self.rare
-        found = [get(word) or (k := ending_class(word), rare[k]) for word in (text or "").lower().split()]
-        table = np.array(found, np.float64).reshape(-1, 2)
-        return table[:, 0].astype(np.int64), table[:, 1]
+        words = (text or "").lower().split()
+        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        return self.classes[found], self.shares[found]
 
 
 def ending_class(word: str) -> int:
@@ -84,11 +91,13 @@ def word_classes(documents: DataFrame) -> WordClasses:
     frequent = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     for row in frequent[:FREQUENT]:
         totals[ending_class(row["word"])] -= row["n"]
-    known = {row["word"]: (k + 1, 0.0) for k, row in enumerate(frequent[:FREQUENT])}
-    for row in frequent[FREQUENT:]:
-        group = ending_class(row["word"])
-        known[row["word"]] = (group, float(np.log(row["n"] / totals[group])))
-    return WordClasses(known, -np.log(np.maximum(totals, 1)))
+    classes = [k + 1 if k < FREQUENT else ending_class(row["word"]) for k, row in enumerate(frequent)]
+    shares = [0.0 if k < FREQUENT else np.log(row["n"] / totals[classes[k]]) for k, row in enumerate(frequent)]
+    return WordClasses(
+        WordNumbers((row["word"], CLASSES + k) for k, row in enumerate(frequent)),
+        np.array([*range(CLASSES), *classes]),
+        np.array([*-np.log(np.maximum(totals, 1)), *shares]),
+    )
 
 
 class Network:
