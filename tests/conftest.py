@@ -6,7 +6,6 @@ The folder that holds sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,7 +21,7 @@ def tables_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("tillroll-tests")
@@ -34,7 +33,7 @@ def spark():
     session = builder.getOrCreate()
     # Tests set their own shared folder only where the session names none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-tests-"))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

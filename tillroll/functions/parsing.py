@@ -10,7 +10,7 @@ digits, does not parse. Validity is checked with a regular expression before a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 # `\z` is the absolute end: Java's `$` would also accept a final line break.
 PLAIN_INT_PATTERN = r"^-?[0-9]+\z"
 PLAIN_MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
+PLAIN_AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Characters that separate records in the whitespace-tokenised reading:
@@ -80,6 +81,11 @@ def parse_money(text: Column) -> Column:
     return F.when(is_plain_money(text), text.try_cast(T.DecimalType(12, 2)))
 
 
+def parse_amount(text: Column) -> Column:
+    """Value of a plain amount with any number of decimals, else null; reports sum these before they round."""
+    return F.when(text.rlike(PLAIN_AMOUNT_PATTERN), text.try_cast(T.DecimalType(38, 10)))
+
+
 def parse_decimal(text: Column, precision: int, scale: int) -> Column:
     return F.when(text.rlike(PLAIN_MONEY_PATTERN), text.try_cast(T.DecimalType(precision, scale)))
 
@@ -99,3 +105,13 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.DateType):
         return parse_iso_date(text)
     return text
+
+
+def evaluated_once(rows: DataFrame) -> DataFrame:
+    """The same rows, with their columns computed before anything that follows.
+
+    Spark moves filters below a projection and copies its expressions into them,
+    so a split of the line would run again for every field a filter looks at. It
+    moves nothing through a generator.
+    """
+    return rows.select(F.inline_outer(F.array(F.struct(*rows.columns))))

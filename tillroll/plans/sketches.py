@@ -74,10 +74,13 @@ def approx_top_items(sales: DataFrame, phi: float = 0.002, eps: float = 0.0005)
 def sample_sales_by_store(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each sale row drawn independently with probability `fraction`.
 
-    Bernoulli sampling gives every store the same expected fraction without
-    knowing the stores up front; rows are returned unchanged. The same seed
-    and the same input files give the same sample.
+    A row is drawn by a hash of its values, its number among equal rows and the
+    seed, so the same rows give the same sample however they are stored. Every
+    store gets the same expected fraction; rows are returned unchanged.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    return sales.sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = lambda copy: F.pmod(F.xxhash64(F.lit(seed), copy, *sales.columns), F.lit(1 << 40)) < fraction * (1 << 40)
+    rows = sales.groupBy(*sales.columns).agg(F.count("*").alias("_copies"))
+    copies = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return copies.where(drawn(F.col("_copy"))).select(*sales.columns)

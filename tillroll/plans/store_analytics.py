@@ -204,7 +204,7 @@ FROM q, g WHERE ss_store_sk IS NOT NULL GROUP BY ss_store_sk
 def net_paid_per_floor_space(
     sales: DataFrame, stores: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END
 ) -> DataFrame:
-    """Net paid per unit of floor space for stores that have both."""
+    """Net paid per unit of floor space for stores that have both; null where the floor space is 0."""
     totals = (
         require_present(in_day_range(sales, start, end), "ss_store_sk", "ss_net_paid")
         .groupBy("ss_store_sk").agg(F.sum("ss_net_paid").alias("net_paid"))
@@ -213,7 +213,7 @@ def net_paid_per_floor_space(
     joined = totals.join(floors, totals["ss_store_sk"] == floors["s_store_sk"], "inner")
     return joined.select(
         "ss_store_sk", "net_paid", F.col("s_floor_space").alias("floor_space"),
-        (F.col("net_paid").cast("double") / F.col("s_floor_space").cast("double")).alias("net_paid_per_unit"),
+        F.try_divide(F.col("net_paid").cast("double"), F.col("s_floor_space").cast("double")).alias("net_paid_per_unit"),
     )
 
 
@@ -230,20 +230,17 @@ FROM t JOIN f ON ss_store_sk = s_store_sk
 
 
 def current_store_state(stores: DataFrame) -> DataFrame:
-    """(s_store_sk, s_state): the tidied state of each key's current version.
+    """(s_store_sk, s_state): for each version's key, the tidied state of its store's current version.
 
-    The current version is the row without an end date, else the one with the
-    latest end date; remaining ties go to the largest state text.
+    Versions of a store share s_store_id. The current one has no end date, else
+    the latest; ties go to the largest s_store_sk, then the largest state. A key
+    that names several stores belongs to the largest s_store_id.
     """
-    w = Window.partitionBy("s_store_sk").orderBy(
-        F.col("s_rec_end_date").isNull().desc(), F.col("s_rec_end_date").desc_nulls_last(),
-        F.col("s_store_sk").desc(), F.col("s_state").desc_nulls_last())
-    return (
-        stores.where(F.col("s_store_sk").isNotNull())
-        .select("s_store_sk", "s_rec_end_date", "s_state", F.row_number().over(w).alias("_rn"))
-        .where(F.col("_rn") == 1)
-        .select("s_store_sk", tidy_code("s_state").alias("s_state"))
-    )
+    state = tidy_code("s_state")
+    rank = F.struct(F.col("s_rec_end_date").isNull(), "s_rec_end_date", "s_store_sk", state.alias("state"))
+    current = stores.groupBy("s_store_id").agg(F.max(rank)["state"].alias("s_state"))
+    keys = stores.where("s_store_sk is not null").groupBy("s_store_sk").agg(F.max("s_store_id").alias("s_store_id"))
+    return keys.join(current, "s_store_id").select("s_store_sk", "s_state")
 
 
 def net_paid_rollup_by_state_store_year(sales: DataFrame, stores: DataFrame) -> DataFrame:
@@ -270,10 +267,12 @@ def net_paid_rollup_by_state_store_year(sales: DataFrame, stores: DataFrame) ->
 
 NET_PAID_ROLLUP_BY_STATE_STORE_YEAR_SQL = f"""
 WITH cur AS (
-  SELECT s_store_sk, upper(regexp_replace(s_state, '^\\s+|\\s+$', '', 'g')) AS s_state FROM (
-    SELECT *, ROW_NUMBER() OVER (PARTITION BY s_store_sk ORDER BY (s_rec_end_date IS NULL) DESC,
-           s_rec_end_date DESC NULLS LAST, s_state DESC NULLS LAST) AS rn
-    FROM store WHERE s_store_sk IS NOT NULL) WHERE rn = 1),
+  SELECT k.s_store_sk, v.s_state
+  FROM (SELECT s_store_sk, MAX(s_store_id) AS s_store_id FROM store WHERE s_store_sk IS NOT NULL GROUP BY 1) k
+  JOIN (SELECT s_store_id, upper(regexp_replace(s_state, '^\\s+|\\s+$', '', 'g')) AS s_state,
+               ROW_NUMBER() OVER (PARTITION BY s_store_id ORDER BY (s_rec_end_date IS NULL) DESC,
+                 s_rec_end_date DESC NULLS LAST, s_store_sk DESC NULLS LAST, s_state DESC NULLS LAST) AS rn
+        FROM store) v ON v.s_store_id = k.s_store_id AND v.rn = 1),
 d AS (
   SELECT c.s_state, s.ss_store_sk, {_YEAR_SQL} AS year, s.ss_net_paid
   FROM store_sales s LEFT JOIN cur c ON s.ss_store_sk = c.s_store_sk

@@ -23,9 +23,10 @@ from pyspark.sql import types as T
 from tillroll.functions.calendar import DEFAULT_END, DEFAULT_START
 from tillroll.functions.formatting import item_label, money_text
 from tillroll.functions.parsing import (
+    evaluated_once,
     field,
     parse_int,
-    parse_money,
+    parse_amount,
     reaches,
     split_fields,
     strip_final_cr,
@@ -72,7 +73,7 @@ def _totals_with_rejects(
     """
     ok = F.col("status") == OK
     grouped = (
-        classified.where(F.col("status") != SKIP)
+        evaluated_once(classified).where(F.col("status") != SKIP)
         .groupBy(F.when(ok, F.col(key)).alias(key))
         .agg(*[m.alias(n) for n, m in measures.items()],
              F.count_if(F.col("status") == REJECT).alias("_rejected"))
@@ -95,7 +96,7 @@ def store_net_paid_report(
     """Top k stores by net paid from raw lines, printed smallest total first."""
     check_k(k)
     f = _fields(lines)
-    day, store, paid = parse_int(field("f", 0)), parse_int(field("f", 7)), parse_money(field("f", 20))
+    day, store, paid = parse_int(field("f", 0)), parse_int(field("f", 7)), parse_amount(field("f", 20))
     candidate = field("f", 0).isNotNull() & field("f", 7).isNotNull() & field("f", 20).isNotNull()
     classified = f.select(
         _status(candidate, day, start, end, store.isNotNull() & paid.isNotNull()).alias("status"),
@@ -104,7 +105,7 @@ def store_net_paid_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_store_sk",
-        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid")))}, f"{work}/totals",
+        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid"))).cast("decimal(22,2)")}, f"{work}/totals",
     )
     top = top_k(totals, k, [F.col("net_paid").desc(), F.col("ss_store_sk").desc()])
     order = [F.col("net_paid").asc(), F.col("ss_store_sk").asc()]
@@ -155,7 +156,7 @@ def day_net_paid_inc_tax_report(
     check_k(k)
     records = split_records(lines.select("value"))
     f = records.select(split_fields(F.col("record")).alias("f"))
-    day, amount = parse_int(field("f", 0)), parse_money(field("f", 21))
+    day, amount = parse_int(field("f", 0)), parse_amount(field("f", 21))
     candidate = field("f", 0).isNotNull() & field("f", 21).isNotNull() & reaches("f", 22)
     classified = f.select(
         _status(candidate, day, start, end, amount.isNotNull()).alias("status"),
@@ -164,7 +165,7 @@ def day_net_paid_inc_tax_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_sold_date_sk",
-        {"net_paid_inc_tax": F.sum(F.when(ok, F.col("ss_net_paid_inc_tax")))}, f"{work}/totals",
+        {"net_paid_inc_tax": F.sum(F.when(ok, F.col("ss_net_paid_inc_tax"))).cast("decimal(22,2)")}, f"{work}/totals",
     )
     side = f"{work}/day_totals"
     write_totals(totals.select("ss_sold_date_sk", "net_paid_inc_tax"), side)
@@ -212,7 +213,7 @@ def floor_space_report(
     """
     check_k(k)
     f = _fields(sales_lines)
-    day, store, paid = parse_int(field("f", 0)), parse_int(field("f", 7)), parse_money(field("f", 20))
+    day, store, paid = parse_int(field("f", 0)), parse_int(field("f", 7)), parse_amount(field("f", 20))
     candidate = field("f", 0).isNotNull() & field("f", 7).isNotNull() & field("f", 20).isNotNull()
     classified = f.select(
         _status(candidate, day, start, end, store.isNotNull() & paid.isNotNull()).alias("status"),
@@ -221,7 +222,7 @@ def floor_space_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_store_sk",
-        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid")))}, f"{work}/totals",
+        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid"))).cast("decimal(22,2)")}, f"{work}/totals",
     )
     totals = totals.where(F.col("net_paid") != 0)
 
