@@ -199,23 +199,31 @@ def test_return_model_beats_chance_on_held_out_period(spark, tables_root):
 
 
 def test_forecast_beats_flat_baselines_on_held_out_weeks(spark, tables_root):
+    """Each store's total over the held-out weeks, on a log scale, against guessing zero or its mean."""
     sales = _sales(spark, tables_root, "sf0.1")
     rows = sales.where(F.col("ss_store_sk").isNotNull() & F.col("ss_sold_date_sk").isNotNull()
                        & F.col("ss_net_paid").isNotNull())
-    end = rows.agg(F.max("ss_sold_date_sk")).first()[0]
+    first, end = rows.agg(F.min("ss_sold_date_sk"), F.max("ss_sold_date_sk")).first()
     cutoff = end - 28
     train = rows.where(F.col("ss_sold_date_sk") <= cutoff)
-    forecast = models.daily_net_paid_forecast(train, horizon=28)
-    actual = rows.where(F.col("ss_sold_date_sk") > cutoff).groupBy("ss_store_sk", "ss_sold_date_sk").agg(
-        F.sum("ss_net_paid").cast("double").alias("actual"))
-    flat = train.where(F.col("ss_sold_date_sk") > cutoff - 56).groupBy("ss_store_sk").agg(
-        (F.sum(F.col("ss_net_paid").cast("double")) / 56).alias("flat"))
-    joined = forecast.join(actual, ["ss_store_sk", "ss_sold_date_sk"], "left").join(flat, "ss_store_sk", "left") \
-        .fillna({"actual": 0.0, "flat": 0.0})
-    err = joined.agg(
-        F.avg(F.abs(F.col("forecast_net_paid") - F.col("actual"))).alias("model"),
-        F.avg(F.abs(F.col("actual"))).alias("zero"),
-        F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat"),
-    ).first()
-    assert err["model"] <= err["zero"]
-    assert err["model"] < err["flat"]
+    forecast = models.daily_net_paid_forecast(train, horizon=28).groupBy("ss_store_sk").agg(
+        F.sum("forecast_net_paid").alias("forecast"), F.count(F.lit(1)).alias("days"))
+    paid = F.sum(F.col("ss_net_paid").cast("double"))
+    actual = rows.where(F.col("ss_sold_date_sk") > cutoff).groupBy("ss_store_sk").agg(paid.alias("actual"))
+    flat = train.groupBy("ss_store_sk").agg((paid * 28 / (cutoff - first + 1)).alias("flat"))
+    joined = flat.join(forecast, "ss_store_sk", "left").join(actual, "ss_store_sk", "left").fillna({"actual": 0.0})
+    assert joined.where("days is null or days != 28").count() == 0  # every store has a forecast
+    want = F.log1p("actual")
+    err = joined.agg(F.avg(F.abs(F.log1p("forecast") - want)).alias("model"), F.avg(want).alias("zero"),
+                     F.avg(F.abs(F.log1p("flat") - want)).alias("flat")).first()
+    assert err["model"] <= 0.9 * err["zero"]
+    assert err["model"] <= 0.9 * err["flat"]
+
+
+def test_customers_without_a_dated_purchase_are_scored(spark, tables_root):
+    sales = _sales(spark, tables_root, "sf0.01")
+    undated = sales.limit(1).withColumns({"ss_customer_sk": F.lit(-5), "ss_sold_date_sk": F.lit(None).cast("int")})
+    scores = models.customer_return_propensity(sales.unionByName(undated))
+    row = scores.where("ss_customer_sk = -5").first()
+    assert 0 <= row["return_probability"] <= 1 and row["recency_days"] is None
+    assert scores.count() == sales.select("ss_customer_sk").dropna().distinct().count() + 1

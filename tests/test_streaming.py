@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from tillroll.schemas import SALES_TEXT_SCHEMA
 from tillroll.streaming import jobs as sj
+from tillroll.streaming import sinks
 
 
 def sale(day, store, paid, item=1, ticket=1):
@@ -33,11 +34,9 @@ def land(spark, landing, files):
 def run_in_two_phases(spark, tmp_path, start):
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     land(spark, landing, FILES[:2])
-    started = start(landing, out, ckpt)
-    sj.await_all(*(started if isinstance(started, tuple) else (started,)))
+    sj.await_all(start(landing, out, ckpt))
     land(spark, landing, FILES[2:])
-    started = start(landing, out, ckpt)
-    sj.await_all(*(started if isinstance(started, tuple) else (started,)))
+    sj.await_all(start(landing, out, ckpt))
     return out
 
 
@@ -85,3 +84,42 @@ def test_daily_counts_and_arrival_volume(spark, tmp_path):
     vol = {r.window_start: (r.files, r.lines, r.blank_lines) for r in sj.read_arrival_volume(spark, out).collect()}
     assert vol[datetime(1998, 7, 6)] == (1, 4, 1)
     assert sum(v[1] for v in vol.values()) == 11
+
+
+def run_file_by_file(spark, tmp_path, files, start):
+    """Every file is landed and read before the next one."""
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for file in files:
+        land(spark, landing, [file])
+        sj.await_all(start(landing, out, ckpt))
+    return out
+
+
+def test_a_future_sale_day_loses_no_later_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    files = [
+        ("f1.dat", datetime(1998, 7, 6, 3), [sale(2451000, 1, "10.00"), sale(2461000, 1, "1.00")]),
+        ("f2.dat", datetime(1998, 7, 7, 3), [sale(2451001, 1, "2.00")]),
+        ("f3.dat", datetime(1998, 7, 8, 3), [sale(2451000, 1, "3.00"), sale(-2147483648, 1, "9.00")]),
+        ("f4.dat", datetime(1998, 8, 5, 3), [sale(2451001, 1, "4.00"), sale(2451000, 1, "5.00")]),
+    ]
+    out = run_file_by_file(spark, tmp_path, files, lambda l, o, c: sj.start_store_day_totals_with_cutoff(spark, l, o, c))
+    got = {r.ss_sold_date_sk: (r.net_paid, r.line_count) for r in sj.read_store_day_totals(spark, out).collect()}
+    assert got == {2451000: (Decimal("13.00"), 2), 2451001: (Decimal("6.00"), 2), 2461000: (Decimal("1.00"), 1)}
+    assert sj.read_dropped_lines(spark, out) == 2
+    assert [r.ss_sold_date_sk for r in sj.read_finished_store_days(spark, out).collect()] == [2451000]
+
+
+def test_files_that_land_out_of_order_all_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    out = run_file_by_file(spark, tmp_path, FILES[::-1], lambda l, o, c: sj.start_arrival_volume(spark, l, o, c))
+    volume = {r.window_start: (r.files, r.lines, r.blank_lines) for r in sj.read_arrival_volume(spark, out).collect()}
+    assert volume == {datetime(1998, 7, 6): (1, 4, 1), datetime(1998, 7, 7): (1, 2, 0),
+                      datetime(1998, 8, 20): (1, 2, 0), datetime(1998, 9, 30): (1, 3, 0)}
+
+
+def test_merged_totals_keep_the_latest_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    out = run_file_by_file(spark, tmp_path, FILES, lambda l, o, c: sj.start_store_net_paid(spark, l, o, c))
+    got = {r.ss_store_sk: (r.net_paid, r.line_count) for r in sj.read_store_net_paid(spark, out).collect()}
+    assert got == {1: (Decimal("123.25"), 5), 2: (Decimal("17.00"), 3), 3: (Decimal("3.00"), 1)}

@@ -3,7 +3,8 @@
 Every job reads the landing folder as a file stream (oldest files first, a
 bounded number per micro-batch), keeps its progress and any aggregation state
 in its own checkpoint folder, and writes through an exactly-once sink: Spark's
-file sink for row outputs, `keyed_delta_sink` for keyed results. A job can be
+file sink for row outputs, those of `sinks` for keyed results. No job has a
+watermark: files may land in any order and lines carry any day without loss. A job can be
 stopped at any point and started again with the same checkpoint; it resumes
 after the last committed micro-batch and the final result is the same as one
 uninterrupted run. `trigger="available_now"` processes what has landed and
@@ -16,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.functions.calendar import date_to_day_key, day_key_to_date
+from tillroll.functions.calendar import date_to_day_key
 from tillroll.functions.parsing import field, parse_int, parse_money, reaches, split_fields, strip_final_cr
 from tillroll.operators.filters import check_k
 from tillroll.plans.ingest import ACCEPTED, route_outcome
 from tillroll.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
 from tillroll.sources.extracts import parse_sales_lines
-from tillroll.streaming.sinks import keyed_delta_sink, read_last_batch, read_latest
+from tillroll.streaming.sinks import batch_folder, keyed_delta_sink, partial_sink, read_combined, read_last_batch, read_latest
 
-DEFAULT_FILES_PER_BATCH = 1
+DEFAULT_FILES_PER_BATCH = 100
 
 
 def sales_line_stream(spark: SparkSession, landing: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
@@ -107,7 +108,7 @@ def start_daily_sales_counts(
     """Keep sale line counts per day current, late lines updating old days."""
     counts = daily_count_lines(sales_line_stream(spark, landing, files_per_batch)).groupBy(
         "ss_sold_date_sk").agg(F.count(F.lit(1)).alias("sales_count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output))
+    writer = counts.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output, ["ss_sold_date_sk"]))
     return _start(writer, checkpoint, trigger, "daily_sales_counts")
 
 
@@ -126,7 +127,7 @@ def start_store_net_paid(
 ) -> StreamingQuery:
     """Keep each store's total net paid and line count current."""
     totals = store_totals(sales_line_stream(spark, landing, files_per_batch))
-    writer = totals.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output))
+    writer = totals.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output, ["ss_store_sk"]))
     return _start(writer, checkpoint, trigger, "store_net_paid")
 
 
@@ -140,31 +141,17 @@ def start_top_stores(
 ) -> StreamingQuery:
     """Keep a ranked list of the k stores with the largest net paid so far.
 
-    Each micro-batch merges its changed store totals into the previous batch's
-    snapshot of all store totals (`output`/totals/batch_id=<n>) and writes a
-    fresh top-k list to `output`/top. A batch reads one snapshot of one row
-    per store, so its cost does not grow with the age of the stream, and a
-    re-run batch rewrites the same folders.
+    Each micro-batch stores the totals it changed, then ranks the current totals
+    of all stores and writes a fresh list to `output`/top.
     """
     check_k(k)
-    totals_path, top_path = f"{output}/totals", f"{output}/top"
+    totals_path, keys = f"{output}/totals", ["ss_store_sk"]
+    store = keyed_delta_sink(totals_path, keys)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        changed = batch.select("ss_store_sk", "net_paid", "line_count")
-        current = changed
-        if batch_id > 0:
-            try:
-                previous = session.read.parquet(f"{totals_path}/batch_id={batch_id - 1}")
-                current = previous.join(changed, "ss_store_sk", "left_anti").unionByName(changed)
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-                current = read_latest(session, totals_path, ["ss_store_sk"]).join(
-                    changed, "ss_store_sk", "left_anti").unionByName(changed)
-        snapshot = f"{totals_path}/batch_id={batch_id}"
-        current.write.mode("overwrite").parquet(snapshot)
-        rank_stores(session.read.parquet(snapshot), k).write.mode("overwrite").parquet(f"{top_path}/batch_id={batch_id}")
+        store(batch, batch_id)
+        top = rank_stores(read_latest(batch.sparkSession, totals_path, keys), k)
+        top.write.mode("overwrite").parquet(batch_folder(f"{output}/top", batch_id))
 
     totals = store_totals(sales_line_stream(spark, landing, files_per_batch))
     writer = totals.writeStream.outputMode("update").foreachBatch(refresh)
@@ -186,61 +173,61 @@ def read_top_stores(spark: SparkSession, output: str) -> DataFrame:
 # --- store-day totals with a lateness cut-off -----------------------------------
 
 DEFAULT_MAX_LAG = 30
-
-
-def _lag_days(lines: DataFrame) -> Column:
-    return date_to_day_key("loaded_at") - F.col("ss_sold_date_sk")
+_STORE_DAY = ["ss_store_sk", "ss_sold_date_sk"]
+_STORE_DAY_TOTALS = {
+    "net_paid": "cast(sum(net_paid) as decimal(22,2))",
+    "line_count": "sum(line_count)",
+    "dropped_lines": "sum(dropped_lines)",
+    "load_day": "max(load_day)",
+}
 
 
 def start_store_day_totals_with_cutoff(
     spark: SparkSession, landing: str, output: str, checkpoint: str, max_lag: int = DEFAULT_MAX_LAG,
     trigger: str = "available_now", files_per_batch: int = DEFAULT_FILES_PER_BATCH,
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> StreamingQuery:
     """Per store and sale day net paid, ignoring lines loaded more than max_lag days late.
 
-    A store day can change only until max_lag days after it, so its state is
-    released once the event-time watermark passes that deadline. The
-    watermark runs on the deadline column with a delay of max_lag + 2 days,
-    which keeps it behind every line that is still on time when files land in
-    load order. Dropped lines are counted by a second query on the same files.
-    Returns (totals query, dropped-lines query).
+    Whether a line is late depends on its own load day alone, never on what came
+    before it. The stream holds no totals in its state, so there is none to keep
+    for finished store days.
     """
+
+    def summarise(lines: DataFrame) -> DataFrame:
+        load_day = date_to_day_key("loaded_at")
+        on_time = load_day.cast("long") - F.col("ss_sold_date_sk") <= max_lag
+        return lines.groupBy(*_STORE_DAY).agg(
+            F.sum(F.when(on_time, F.col("ss_net_paid"))).cast("decimal(22,2)").alias("net_paid"),
+            F.count_if(on_time).alias("line_count"), F.count_if(~on_time).alias("dropped_lines"),
+            F.max(load_day).alias("load_day"))
+
     lines = store_net_paid_lines(sales_line_stream(spark, landing, files_per_batch))
-    lag = _lag_days(lines)
-    kept = lines.where(lag <= max_lag).withColumn(
-        "deadline", F.to_timestamp(F.date_add(day_key_to_date("ss_sold_date_sk"), max_lag + 1)))
-    totals = (
-        kept.withWatermark("deadline", f"{max_lag + 2} days")
-        .groupBy("ss_store_sk", "ss_sold_date_sk", "deadline")
-        .agg(F.sum("ss_net_paid").alias("net_paid"), F.count(F.lit(1)).alias("line_count"))
-        .drop("deadline")
-    )
-    q_totals = _start(totals.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(f"{output}/totals")),
-                      f"{checkpoint}/totals", trigger, "store_day_totals")
-    dropped = lines.where(lag > max_lag).groupBy().agg(F.count(F.lit(1)).alias("dropped_lines")) \
-        .withColumn("scope", F.lit("all"))
-    q_dropped = _start(dropped.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(f"{output}/dropped")),
-                       f"{checkpoint}/dropped", trigger, "store_day_dropped")
-    return q_totals, q_dropped
+    writer = lines.writeStream.foreachBatch(partial_sink(output, _STORE_DAY, summarise, _STORE_DAY_TOTALS))
+    return _start(writer, checkpoint, trigger, "store_day_totals")
 
 
 def read_store_day_totals(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, f"{output}/totals", ["ss_store_sk", "ss_sold_date_sk"])
+    """Net paid and number of the lines that came in time, per store day that has any."""
+    totals = read_combined(spark, output, _STORE_DAY, _STORE_DAY_TOTALS)
+    return totals.where("line_count > 0").select(*_STORE_DAY, "net_paid", "line_count")
+
+
+def read_finished_store_days(spark: SparkSession, output: str, max_lag: int = DEFAULT_MAX_LAG) -> DataFrame:
+    """Totals of store days that no line loaded from the newest load day on can change."""
+    newest = read_combined(spark, output, _STORE_DAY, _STORE_DAY_TOTALS).agg(F.max("load_day")).first()[0]
+    return read_store_day_totals(spark, output).where(F.lit(newest).cast("long") - F.col("ss_sold_date_sk") > max_lag)
 
 
 def read_dropped_lines(spark: SparkSession, output: str) -> int:
-    """Lines dropped for arriving too late so far (0 if none)."""
-    try:
-        row = read_latest(spark, f"{output}/dropped", ["scope"]).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
-    return int(row["dropped_lines"]) if row is not None else 0
+    """Lines dropped for arriving too late so far."""
+    return read_combined(spark, output, _STORE_DAY, _STORE_DAY_TOTALS).agg(F.sum("dropped_lines")).first()[0] or 0
 
 
 # --- re-sent lines -----------------------------------------------------------------
 
+_COPIES = {"first": "min(first)", "copies": "sum(copies)"}
+
+
 def start_drop_resent_lines(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     trigger: str = "available_now", files_per_batch: int = DEFAULT_FILES_PER_BATCH,
@@ -250,51 +237,52 @@ def start_drop_resent_lines(
     The first line is the smallest (loaded_at, file_name, line_number), so the
     result does not depend on how files are split into micro-batches.
     """
+
+    def summarise(lines: DataFrame) -> DataFrame:
+        records = lines.withColumn("record", strip_final_cr(F.col("value"))).where(~_blank(F.col("record")))
+        return records.groupBy("record").agg(
+            F.min(F.struct("loaded_at", "file_name", "line_number")).alias("first"), F.count(F.lit(1)).alias("copies"))
+
     lines = sales_line_stream(spark, landing, files_per_batch)
-    record = strip_final_cr(F.col("value"))
-    rows = lines.select(record.alias("record"), "loaded_at", "file_name", "line_number").where(
-        ~F.col("record").rlike(r"(?U)^\s*$"))
-    firsts = rows.groupBy("record").agg(
-        F.min(F.struct("loaded_at", "file_name", "line_number")).alias("first"),
-        F.count(F.lit(1)).alias("copies"))
-    writer = firsts.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output))
+    writer = lines.writeStream.foreachBatch(partial_sink(output, ["record"], summarise, _COPIES))
     return _start(writer, checkpoint, trigger, "drop_resent_lines")
 
 
+def _blank(line: Column) -> Column:
+    return line.rlike(r"(?U)^\s*$")
+
+
 def read_distinct_records(spark: SparkSession, output: str) -> DataFrame:
-    latest = read_latest(spark, output, ["record"])
-    return latest.select("record", "first.file_name", "first.line_number", "first.loaded_at", "copies")
+    records = read_combined(spark, output, ["record"], _COPIES)
+    return records.select("record", "first.file_name", "first.line_number", "first.loaded_at", "copies")
 
 
 # --- arrival volume ------------------------------------------------------------------
 
+_WINDOW_FILE = ["window_start", "file_name"]
+_VOLUME = {"lines": "sum(lines)", "blank_lines": "sum(blank_lines)"}
+
+
 def start_arrival_volume(
     spark: SparkSession, landing: str, output: str, checkpoint: str,
     trigger: str = "available_now", files_per_batch: int = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Lines and blank lines per file in one-day tumbling windows of arrival time.
 
-    State is per (day window, file) and is dropped a day after the window
-    closes; `read_arrival_volume` folds files into their window.
+    `read_arrival_volume` folds files into their window.
     """
+
+    def summarise(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(F.date_trunc("DAY", "loaded_at").alias("window_start"), "file_name").agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(_blank(strip_final_cr(F.col("value")))).alias("blank_lines"))
+
     lines = sales_line_stream(spark, landing, files_per_batch)
-    blank = strip_final_cr(F.col("value")).rlike(r"(?U)^\s*$")
-    # The window is the calendar day of loaded_at; event-time watermarks need a
-    # TIMESTAMP, so the day start is carried as one and turned back at the end.
-    day_start = F.date_trunc("DAY", F.col("loaded_at")).cast("timestamp")
-    per_file = (
-        lines.withColumn("day_start", day_start)
-        .withWatermark("day_start", "1 day")
-        .groupBy("day_start", "file_name")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(blank).alias("blank_lines"))
-        .select(F.col("day_start").cast("timestamp_ntz").alias("window_start"), "file_name", "lines", "blank_lines")
-    )
-    writer = per_file.writeStream.outputMode("update").foreachBatch(keyed_delta_sink(output))
+    writer = lines.writeStream.foreachBatch(partial_sink(output, _WINDOW_FILE, summarise, _VOLUME))
     return _start(writer, checkpoint, trigger, "arrival_volume")
 
 
 def read_arrival_volume(spark: SparkSession, output: str) -> DataFrame:
-    per_file = read_latest(spark, output, ["window_start", "file_name"])
+    per_file = read_combined(spark, output, _WINDOW_FILE, _VOLUME)
     return per_file.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
         F.sum("blank_lines").cast("bigint").alias("blank_lines"))
