@@ -1,9 +1,7 @@
 """Joins of sales-side results to the store dimension.
 
-A dimension is broadcast only after its row count is checked against a fixed
-bound with a `limit(n + 1).count()` probe; above the bound the join falls back
-to a shuffled join, which AQE may still turn into a broadcast at run time from
-measured sizes.
+No side carries a broadcast hint: adaptive execution measures both at run time
+and broadcasts one only below `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from __future__ import annotations
@@ -11,20 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) shipped whole to every executor. One key and one
-# or two attributes per row keeps this well under a hundred megabytes.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """True if `df` has no more than `rows` rows; reads at most rows + 1."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """`df` with a broadcast hint if its size is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
 
 def with_floor_space(totals: DataFrame, floors: DataFrame, key: str = "ss_store_sk") -> DataFrame:
     """Left-join per-store totals to one floor space per store.
@@ -33,9 +17,7 @@ def with_floor_space(totals: DataFrame, floors: DataFrame, key: str = "ss_store_
     has_store_row tells them apart. `floors` must hold one row per key
     (see `floor_space_by_store`), so the join never fans out.
     """
-    right = broadcast_if_small(floors.select(
-        F.col("s_store_sk"), F.col("s_floor_space"), F.col("has_store_row")
-    ))
+    right = floors.select("s_store_sk", "s_floor_space", "has_store_row")
     joined = totals.join(right, totals[key] == right["s_store_sk"], "left")
     return joined.select(
         *[totals[c] for c in totals.columns],

@@ -15,6 +15,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import materialise
+
 
 def baskets(sales: DataFrame) -> DataFrame:
     """(ss_ticket_number, items): the sorted distinct items of every receipt."""
@@ -41,7 +43,7 @@ def min_count_for(min_support: float, total: int) -> int:
 
 def frequent_item_sets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every item set found in at least min_support of the receipts, any size."""
-    b = baskets(sales)
+    b = materialise(baskets(sales))
     total = b.count()
     model = _fit(b, total, min_count_for(min_support, total))
     return model.freqItemsets.select(
@@ -56,7 +58,7 @@ def frequent_item_pairs(sales: DataFrame, min_tickets: int | None = None) -> Dat
 
     The default threshold is max(20, ceil(0.0002 * receipts)).
     """
-    b = baskets(sales)
+    b = materialise(baskets(sales))
     total = b.count()
     if min_tickets is None:
         min_tickets = max(20, math.ceil(0.0002 * total))
@@ -71,7 +73,7 @@ def item_association_rules(
     sales: DataFrame, min_support: float = 0.001, min_confidence: float = 0.1
 ) -> DataFrame:
     """Rules X -> y with support, confidence and lift above the thresholds."""
-    b = baskets(sales)
+    b = materialise(baskets(sales))
     total = b.count()
     model = _fit(b, total, min_count_for(min_support, total), min_confidence)
     rules = model.associationRules.where(F.col("confidence") >= min_confidence)

@@ -17,7 +17,6 @@ from tillroll.functions.calendar import DEFAULT_END, DEFAULT_START, month_of_day
 from tillroll.functions.text import city_key, tidy_code
 from tillroll.operators.aggregates import floor_space_by_store
 from tillroll.operators.filters import any_present, check_day_range, check_k, in_day_range, require_present
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.operators.ranking import top_k_per_group
 
 AMOUNTS = ("ss_net_paid", "ss_net_paid_inc_tax", "ss_net_profit")
@@ -209,7 +208,7 @@ def net_paid_per_floor_space(
         require_present(in_day_range(sales, start, end), "ss_store_sk", "ss_net_paid")
         .groupBy("ss_store_sk").agg(F.sum("ss_net_paid").alias("net_paid"))
     )
-    floors = broadcast_if_small(floor_space_by_store(stores.select("s_store_sk", "s_floor_space")))
+    floors = floor_space_by_store(stores.select("s_store_sk", "s_floor_space"))
     joined = totals.join(floors, totals["ss_store_sk"] == floors["s_store_sk"], "inner")
     return joined.select(
         "ss_store_sk", "net_paid", F.col("s_floor_space").alias("floor_space"),
@@ -254,7 +253,7 @@ def net_paid_rollup_by_state_store_year(sales: DataFrame, stores: DataFrame) ->
         .groupBy("ss_store_sk", year_of_day_key("ss_sold_date_sk").alias("year"))
         .agg(F.sum("ss_net_paid").alias("net_paid"))
     )
-    states = broadcast_if_small(current_store_state(stores))
+    states = current_store_state(stores)
     joined = per_store_year.join(states, per_store_year["ss_store_sk"] == states["s_store_sk"], "left").select(
         "s_state", "ss_store_sk", "year", "net_paid")
     grouped = joined.groupingSets(
@@ -287,7 +286,7 @@ SELECT 'all', NULL, NULL, NULL, SUM(ss_net_paid) FROM d
 
 def net_paid_by_city(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Net paid and distinct stores per city, matching city spellings loosely."""
-    cities = broadcast_if_small(
+    cities = (
         stores.where(F.col("s_store_sk").isNotNull())
         .groupBy("s_store_sk").agg(F.min(city_key("s_city")).alias("city_key"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_SUBFOLDER = "tillroll"
 
@@ -40,6 +40,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/{WORK_SUBFOLDER}/rdd")
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and cut its lineage.
+
+    Iterative estimators read their input several times; without this, every
+    pass would aggregate the sales table again.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_session(app_name: str = "tillroll", master: str | None = None) -> SparkSession:
     """Session with the settings the jobs are tuned for (AQE on, UTC, no UI)."""
     builder = (
