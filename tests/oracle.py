@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("store_sales", "store", "store_sales_text", "store_text")
+TABLES = ("store_sales", "store", "store_returns", "item", "store_sales_text", "store_text")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

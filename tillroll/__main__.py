@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import ingest, text_reports
 from tillroll.session import build_session
+from tillroll.sources.text_files import read_numbered_lines
 
 
 def _lines(spark, path: str):
@@ -54,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("tillroll-" + args.report)
     work = args.output.rstrip("/") + "_work"
     if args.report == "ingest":
-        run = ingest.ingest_sales_text(spark, _lines(spark, args.sales), args.output)
+        numbered = read_numbered_lines(spark, args.sales, work)
+        run = ingest.ingest_sales_text(spark, numbered, args.output)
         print(f"accepted {run.accepted.count()} rejected {run.rejected.count()}")
         return 0
     lines = _lines(spark, args.sales)

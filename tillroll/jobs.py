@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import (
     baskets,
+    catalogue,
+    corrected_sales,
     customer_analytics,
     data_quality,
     ingest,
     loads,
     models,
     reports,
+    returns,
     sketches,
     store_analytics,
     text_reports,
 )
 from tillroll.session import run_folder
-from tillroll.sources.tables import read_sales, read_sales_lines, read_store_lines, read_stores
+from tillroll.sources.tables import read_items, read_returns, read_sales, read_sales_lines, read_store_lines, read_stores
 
 
 def top_stores_by_net_paid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -335,3 +338,41 @@ def top_stores_by_net_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekday_sales_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_analytics.weekday_sales_profile(_sales(spark, tables_dir))
+
+
+def store_sales_with_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.store_sales_with_returns(_sales(spark, tables_dir), read_returns(spark, tables_dir))
+
+
+def category_sales_and_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.category_sales_and_returns(
+        _sales(spark, tables_dir), read_returns(spark, tables_dir), read_items(spark, tables_dir))
+
+
+def return_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.return_audit(read_returns(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def item_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.item_abc_classes(_sales(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.customer_cohort_retention(_sales(spark, tables_dir))
+
+
+def sales_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalogue.sales_wide_table(
+        _sales(spark, tables_dir), read_stores(spark, tables_dir), read_items(spark, tables_dir),
+        run_folder(spark, "sales_wide_table"))
+
+
+def restated_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrected_sales.restated_store_days(read_sales_lines(spark, tables_dir))
+
+
+def nightly_store_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "nightly_store_day_totals")
+    return corrected_sales.nightly_store_day_totals(
+        spark, read_sales_lines(spark, tables_dir), read_store_lines(spark, tables_dir), f"{run}/lines", f"{run}/output"
+    ).store_days

@@ -44,3 +44,13 @@ def read_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_store_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw store extract lines: file_name, line_number, value."""
     return read_table(spark, tables_dir, "store_text").select(*STORE_TEXT_SCHEMA.fieldNames())
+
+
+def read_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned sale lines."""
+    return read_table(spark, tables_dir, "store_returns")
+
+
+def read_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The item catalogue, one row per item."""
+    return read_table(spark, tables_dir, "item")

@@ -20,9 +20,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.functions.calendar import date_to_day_key
 from tillroll.functions.parsing import field, parse_int, parse_money, reaches, split_fields, strip_final_cr
 from tillroll.operators.filters import check_k
-from tillroll.plans.ingest import ACCEPTED, route_outcome
+from tillroll.plans.ingest import ACCEPTED, route_outcome, write_routed
 from tillroll.schemas import SALES_COLUMNS, SALES_TEXT_SCHEMA
 from tillroll.sources.extracts import parse_sales_lines
+from tillroll.sources.text_files import number_lines, with_places
 from tillroll.streaming.sinks import batch_folder, keyed_delta_sink, partial_sink, read_combined, read_last_batch, read_latest
 
 DEFAULT_FILES_PER_BATCH = 100
@@ -286,3 +287,42 @@ def read_arrival_volume(spark: SparkSession, output: str) -> DataFrame:
     return per_file.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("files"), F.sum("lines").cast("bigint").alias("lines"),
         F.sum("blank_lines").cast("bigint").alias("blank_lines"))
+
+
+# --- plain-text extract files --------------------------------------------------
+
+FILE_TOTALS = {"lines": "sum(lines)", "accepted_lines": "sum(accepted_lines)",
+               "net_paid": "cast(sum(net_paid) as decimal(22,2))", "first_day": "min(first_day)", "last_day": "max(last_day)"}
+
+
+def file_totals(parsed: DataFrame) -> DataFrame:
+    """Control totals of parsed lines per file; rejected lines only count."""
+    return parsed.groupBy("file_name").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted_lines"),
+        F.coalesce(F.sum("ss_net_paid"), F.lit(0)).cast("decimal(22,2)").alias("net_paid"),
+        F.min("ss_sold_date_sk").alias("first_day"), F.max("ss_sold_date_sk").alias("last_day"))
+
+
+def start_extract_folder_load(
+    spark: SparkSession, landing: str, output: str, checkpoint: str,
+    trigger: str = "available_now", files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Load plain-text sales extract files as they land: typed rows, a quarantine, and totals per file.
+
+    Each micro-batch has folders of its own and replaces them if it runs again,
+    so every file counts once however often the stream stops.
+    """
+    files = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(landing)
+    write_totals = partial_sink(f"{output}/totals", ["file_name"], file_totals, FILE_TOTALS)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch, batch_folder(f"{output}/lines", batch_id), "overwrite")
+        parsed = parse_sales_lines(lines)
+        write_routed(parsed, batch_folder(f"{output}/rows", batch_id), "overwrite")
+        write_totals(parsed, batch_id)
+
+    return _start(with_places(files).writeStream.foreachBatch(load), checkpoint, trigger, "extract_folder_load")
+
+
+def read_extract_file_totals(spark: SparkSession, output: str) -> DataFrame:
+    return read_combined(spark, f"{output}/totals", ["file_name"], FILE_TOTALS)
