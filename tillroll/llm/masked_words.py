@@ -30,10 +30,8 @@ FREQUENT, ENDINGS, HIDDEN, SIDE = 63, 64, 32, 2
 CLASSES = 1 + FREQUENT + ENDINGS
 #: Words whose own counts every task knows; rarer ones count as seen once.
 VOCABULARY = 30_000
-#: One of so many documents, chosen by a hash of its text, is trained on.
-TRAIN_ONE_IN = 8
 ROUNDS = 2
-BATCH, SLICE = 512, 65_536
+BATCH, SLICE = 512, 4096
 DISTINCT = 300_000
 
 
@@ -118,28 +116,37 @@ class Network:
         return cls((np.random.default_rng(3).standard_normal(cls.SIZE) * 0.1).astype(np.float32))
 
     def forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden layer and log-probabilities of all classes, from the classes around each gap."""
-        hidden = self.enter_bias + self.enter[0][around[:, 0]]
+        """From the classes around each gap: the hidden layer, and all classes' scores below the best, one column per gap."""
+        hidden = self.enter_bias + self.enter[0].take(around[:, 0], axis=0)
         for k in range(1, 2 * SIDE):
-            hidden += self.enter[k][around[:, k]]
+            hidden += self.enter[k].take(around[:, k], axis=0)
         np.tanh(hidden, out=hidden)
-        scores = hidden @ self.leave + self.leave_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        scores = self.leave.T @ hidden.T
+        scores += self.leave_bias[:, None]
+        scores -= scores.max(axis=0)
         return hidden, scores
 
+    def log_probability(self, around: np.ndarray, gap: np.ndarray) -> np.ndarray:
+        """Log-probability of the class in each gap."""
+        scores = self.forward(around)[1]
+        return scores[gap, np.arange(len(gap))] - np.log(np.exp(scores).sum(axis=0))
+
     def slope(self, around: np.ndarray, gap: np.ndarray) -> np.ndarray:
         """Gradient of the mean loss, laid out as the weights."""
-        hidden, scores = self.forward(around)
-        error = np.exp(scores)
-        error[np.arange(len(gap)), gap] -= 1
-        error /= len(gap)
-        back = (error @ self.leave.T) * (1 - hidden**2)
+        hidden, error = self.forward(around)
+        np.exp(error, out=error)
+        error /= error.sum(axis=0) * len(gap)
+        error[gap, np.arange(len(gap))] -= 1 / len(gap)
+        back = (self.leave @ error).T * (1 - hidden**2)
         found = Network(np.zeros_like(self.flat))
-        for k in range(2 * SIDE):
-            np.add.at(found.enter[k], around[:, k], back)
-        found.enter_bias[:], found.leave_bias[:] = back.sum(axis=0), error.sum(axis=0)
-        found.leave[:] = hidden.T @ error
+        # Each class gets the sum over the places where it stands: sorted by class, these are neighbours.
+        places = (around + CLASSES * np.arange(2 * SIDE)).astype(np.int16).ravel()
+        order = np.argsort(places, kind="stable")
+        places = places[order]
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        found.enter.reshape(-1, HIDDEN)[places[first]] = np.add.reduceat(back[order // (2 * SIDE)], first)
+        found.enter_bias[:], found.leave_bias[:] = back.sum(axis=0), error.sum(axis=1)
+        found.leave[:] = (error @ hidden).T
         return found.flat
 
 
@@ -193,13 +200,12 @@ class MaskedWordModel:
     weights: np.ndarray
 
 
-def train(documents: DataFrame, rounds: int = ROUNDS, one_in: int = TRAIN_ONE_IN) -> MaskedWordModel:
-    """Learn from the text column; null and empty texts teach nothing, and without words nothing is learned."""
+def train(documents: DataFrame, rounds: int = ROUNDS) -> MaskedWordModel:
+    """Learn from every text of the text column; null and empty texts teach nothing, and without words nothing is learned."""
     shared = documents.sparkSession.sparkContext.broadcast(word_classes(documents))  # VOCABULARY words
-    chosen = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
     weights = Network.new().flat
     for _ in range(rounds):
-        weights = _train_round(chosen, shared, weights)
+        weights = _train_round(documents.select("text"), shared, weights)
     return MaskedWordModel(shared, weights)
 
 
@@ -217,7 +223,7 @@ def pseudo_likelihood(text: Column, model: MaskedWordModel) -> Column:
             logs = np.concatenate([x[1] for x in read])
             for k in range(0, len(gap), SLICE):
                 some = gap[k : k + SLICE]
-                logs[k : k + SLICE] += network.forward(around[k : k + SLICE])[1][np.arange(len(some)), some]
+                logs[k : k + SLICE] += network.log_probability(around[k : k + SLICE], some)
             lengths = np.array([len(x[0]) for x in read])
             sizes[at : at + len(read)] = lengths
             ends = np.cumsum(lengths)
