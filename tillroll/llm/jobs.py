@@ -99,9 +99,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words and summed log-probability of every document under a model of the whole corpus."""
-    documents = read_table(spark, tables_dir, "documents")
-    model = masked_words.train(documents)
-    return documents.select("doc_id", masked_words.pseudo_likelihood(F.col("text"), model).alias("found")).select("doc_id", "found.*")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return masked_words.pseudo_likelihood(documents, masked_words.train(documents))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

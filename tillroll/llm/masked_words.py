@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import run_folder
@@ -28,7 +28,7 @@ from tillroll.session import run_folder
 #: Classes: 0 is the space beyond a text's ends, then frequent words, then endings.
 FREQUENT, ENDINGS, HIDDEN, SIDE = 63, 64, 32, 2
 CLASSES = 1 + FREQUENT + ENDINGS
-#: Words whose own counts every task knows; rarer ones count as seen once.
+#: Words whose own counts every task knows; those of rarer ones are joined to the texts.
 VOCABULARY = 30_000
 ROUNDS = 2
 BATCH, SLICE = 512, 4096
@@ -50,11 +50,11 @@ class WordClasses:
     classes: np.ndarray
     shares: np.ndarray
 
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Class and log share of each word of a text."""
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
+        """Class and log share of each word of a text, and its rarer words, whose shares are those of a word seen once."""
         words = (text or "").lower().split()
         found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        return self.classes[found], self.shares[found]
+        return self.classes[found], self.shares[found], [words[k] for k in np.flatnonzero(found < CLASSES)]
 
 
 def ending_class(word: str) -> int:
@@ -77,11 +77,8 @@ def count_words(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def word_classes(documents: DataFrame) -> WordClasses:
+def word_classes(counts: DataFrame) -> WordClasses:
     """Classes from the counts of all words of the corpus."""
-    spark, folder = documents.sparkSession, run_folder(documents.sparkSession, "word_counts")
-    count_words(documents).write.parquet(folder)
-    counts = spark.read.parquet(folder)
     ending = (F.crc32(F.encode(F.substring("word", -3, 3), "UTF-8")) % ENDINGS + 1 + FREQUENT).cast("int")
     totals = np.ones(CLASSES)
     for row in counts.groupBy(ending.alias("class")).agg(F.sum("n").alias("n")).collect():  # one row per ending
@@ -194,29 +191,37 @@ def _train_round(documents: DataFrame, shared: object, start: np.ndarray) -> np.
 
 @dataclass
 class MaskedWordModel:
-    """Word classes shared with all tasks, and the network's weights."""
+    """Counts of all words, word classes shared with all tasks, and the network's weights."""
 
+    counts: DataFrame
     shared: object
     weights: np.ndarray
 
 
 def train(documents: DataFrame, rounds: int = ROUNDS) -> MaskedWordModel:
     """Learn from every text of the text column; null and empty texts teach nothing, and without words nothing is learned."""
-    shared = documents.sparkSession.sparkContext.broadcast(word_classes(documents))  # VOCABULARY words
+    spark = documents.sparkSession
+    folder = run_folder(spark, "word_counts")
+    count_words(documents).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    shared = spark.sparkContext.broadcast(word_classes(counts))  # VOCABULARY words
     weights = Network.new().flat
     for _ in range(rounds):
         weights = _train_round(documents.select("text"), shared, weights)
-    return MaskedWordModel(shared, weights)
+    return MaskedWordModel(counts, shared, weights)
+
 
+def pseudo_likelihood(documents: DataFrame, model: MaskedWordModel) -> DataFrame:
+    """Words and log_likelihood of each whole text, in place of the text column: 0 and 0.0 for one without words, or null.
 
-def pseudo_likelihood(text: Column, model: MaskedWordModel) -> Column:
-    """Struct of words and log_likelihood for each whole text: 0 and 0.0 for one without words, or null."""
+    A word that the model has never seen counts as seen once.
+    """
     shared, weights = model.shared, model.weights
 
-    @F.arrow_udf("struct<words:bigint, log_likelihood:double>")
+    @F.arrow_udf("struct<words:bigint, log_likelihood:double, rare:array<string>>")
     def of(texts: pa.Array) -> pa.Array:
         network = Network(weights)
-        sizes, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        sizes, sums, rare = np.zeros(len(texts), np.int64), np.zeros(len(texts)), []
         for at in range(0, len(texts), 256):
             read = [shared.value.read(x.as_py()) for x in texts[at : at + 256]]
             around, gap = windows([x[0] for x in read])
@@ -228,6 +233,19 @@ def pseudo_likelihood(text: Column, model: MaskedWordModel) -> Column:
             sizes[at : at + len(read)] = lengths
             ends = np.cumsum(lengths)
             sums[at : at + len(read)] = np.diff(np.concatenate([[0.0], np.cumsum(logs)])[np.concatenate([[0], ends])])
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(sums)], ["words", "log_likelihood"])
-
-    return of(text)
+            rare += [x[2] for x in read]
+        arrays = [pa.array(sizes), pa.array(sums), pa.array(rare, pa.list_(pa.string()))]
+        return pa.StructArray.from_arrays(arrays, ["words", "log_likelihood", "rare"])
+
+    spark = documents.sparkSession
+    folder = run_folder(spark, "pseudo_likelihood")
+    names = [x for x in documents.columns if x != "text"]
+    others = [F.struct(*[F.col(f"`{x}`") for x in names]).alias("others")] if names else []
+    scored = documents.select(F.monotonically_increasing_id().alias("row"), *others, of(F.col("text")).alias("found"))
+    scored.write.parquet(folder)  # row numbers may differ when they are made again
+    scored = spark.read.parquet(folder)
+    rare = scored.select("row", F.explode("found.rare").alias("word")).join(model.counts.where("n > 1"), "word")
+    shares = rare.groupBy("row").agg(F.sum(F.log("n")).alias("more"))
+    whole = F.col("found.log_likelihood") + F.coalesce("more", F.lit(0.0))
+    kept = [F.col(f"others.`{x}`") for x in names]
+    return scored.join(shares, "row", "left").select(*kept, F.col("found.words").alias("words"), whole.alias("log_likelihood"))
