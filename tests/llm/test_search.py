@@ -107,6 +107,15 @@ def test_edit_fingerprints_follow_edits(spark):
     assert alike and all(tuple(x) in pairs for x in alike)
 
 
+def test_a_short_insertion_hardly_changes_a_long_text():
+    draw = random.Random(12)
+    texts = ["".join(draw.choices("abcdefgh ", k=100_000)) for _ in range(12)]
+    prints = [np.frombuffer(bytes.fromhex(x), np.uint8) for x in edit_fingerprints.text_fingerprints([*texts, *("ten chars." + x for x in texts)])]
+    near = [(a == b).mean() for a, b in zip(prints[:12], prints[12:], strict=True)]
+    assert min(near) > 0.85
+    assert edit_fingerprints.text_fingerprints(texts[3:4] + ["", None]) == [prints[3].tobytes().hex(), "00" * 128, "00" * 128]
+
+
 def test_top_products_are_exact(spark):
     draw = np.random.default_rng(6)
     vectors = draw.integers(-40, 40, (300, 5)).tolist()

@@ -5,7 +5,9 @@ one for every step and character, decides whether to stay or to move on. Two
 texts with common passages fall into step with each other again after an edit,
 so the number of edits between them shows as the number of steps at which they
 read different things. The fingerprint keeps what is read at a fixed sample of
-the steps. Texts with equal samples in one of several bands are candidates, and
+the steps. Long texts take several walks, which start at places that the text
+around them chooses: an edit moves these places along with the text, and so
+disturbs no walk but its own. Texts with equal samples in one of several bands are candidates, and
 the share of equal samples over the whole fingerprint confirms them.
 """
 
@@ -24,9 +26,10 @@ from tillroll.llm.cells import pair_cells
 #: Sampled steps; each gives one byte, two hexadecimal digits.
 SAMPLES = 128
 BANDS = 32
-#: Characters that one walk reads. Longer texts take several walks.
-WALK = 4096
-STEPS = 2 * WALK
+#: A walk starts where the hash of 16 characters is the largest among so many places on both sides.
+APART = 2048
+#: Steps with coin flips of their own; longer walks use them again.
+STEPS = 1 << 15
 #: Characters walked at once.
 BATCH = 4_000_000
 LARGEST_BUCKET = 2048
@@ -60,17 +63,31 @@ def _sampled_steps(sizes: np.ndarray) -> np.ndarray:
     return np.stack([x[np.maximum(np.searchsorted(x, 2 * sizes) - 1, 0)] for x in sample_marks()], axis=1)
 
 
+def _walk_starts(text: np.ndarray) -> list[int]:
+    """Where the walks through a text start: at 0, and at places that only the characters around them choose."""
+    if len(text) < 2 * APART + 16:
+        return [0]
+    mixed = text * np.uint32(2654435761)
+    for k in (1, 2, 4, 8):
+        mixed = (mixed[:-k] ^ mixed[:-k] >> 15) * np.uint32(2246822519) + mixed[k:]
+    mixed = (mixed ^ mixed >> 15) * np.uint32(3266489917)
+    mixed ^= mixed >> 16
+    blocks = mixed[: len(mixed) // APART * APART].reshape(-1, APART)
+    largest = (blocks.argmax(axis=1) + APART * np.arange(len(blocks))).tolist()
+    inside = (k for k in largest if APART <= k < len(mixed) - APART)
+    return [0, *(k for k in inside if mixed[k - APART : k].max() < mixed[k] >= mixed[k + 1 : k + 1 + APART].max())]
+
+
 def _walk(texts: list[str]) -> np.ndarray:
     """Samples of each text, one row of bytes per text."""
     points = [np.frombuffer(x.encode("utf-32-le", "surrogatepass"), np.uint32) for x in texts]
     sizes = np.array([len(x) for x in points])
-    walks = -(-np.maximum(sizes, 1) // WALK)
-    first_walk = np.cumsum(walks) - walks
-    pieces, lengths = [], []
+    pieces, lengths, first_walk = [], [], []
     for text in points:
-        for at in range(0, max(len(text), 1), WALK):
-            pieces += [text[at : at + WALK], np.zeros(1, np.uint32)]
-            lengths.append(len(pieces[-2]))
+        first_walk.append(len(lengths))
+        for piece in np.split(text, _walk_starts(text)[1:]):
+            pieces += [piece, np.zeros(1, np.uint32)]
+            lengths.append(len(piece))
     flat, lengths = np.concatenate(pieces), np.array(lengths)
     starts = np.cumsum(lengths + 1) - lengths - 1
     kinds = np.where(flat == 0, 0, flat * np.uint32(2654435761) >> 24 | 1).astype(np.uint8)
@@ -83,19 +100,23 @@ def _walk(texts: list[str]) -> np.ndarray:
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
     at = starts[order]
-    steps = _sampled_steps(sizes)
-    lane = place[first_walk[:, None] + steps // STEPS].ravel()
-    step = (steps % STEPS).ravel()
+    # A sampled step of the whole text names the walk, and one of that walk's own steps is read.
+    before = np.cumsum(lengths) - lengths
+    walk = np.searchsorted(before, before[first_walk][:, None] + _sampled_steps(sizes) // 2, "right") - 1
+    walk[sizes == 0] = np.array(first_walk)[sizes == 0, None]
+    lane = place[walk].ravel()
+    step = _sampled_steps(lengths)[walk, np.arange(SAMPLES)].ravel()
     by_step = np.argsort(step, kind="stable")
-    bounds = np.searchsorted(step[by_step], np.arange(STEPS + 1))
-    under_way = np.searchsorted(-2 * lengths[order], -np.arange(STEPS), "left")
-    found, flips = np.zeros(steps.size, np.uint8), coin_flips()
-    for k in range(2 * int(lengths.max())):
+    last = 2 * int(lengths.max())
+    bounds = np.searchsorted(step[by_step], np.arange(last + 2))
+    under_way = np.searchsorted(-2 * lengths[order], -np.arange(last + 1), "left")
+    found, flips = np.zeros(step.size, np.uint8), coin_flips()
+    for k in range(last):
         now = by_step[bounds[k] : bounds[k + 1]]
         if len(now):
             found[now] = read[at[lane[now]]]
         front = at[: under_way[k]]
-        front += flips[k][kinds[front]]
+        front += flips[k % STEPS][kinds[front]]
     return found.reshape(len(texts), SAMPLES)
 
 
