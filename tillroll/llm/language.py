@@ -16,13 +16,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 FEATURES = 2048
-#: Documents of each language that the classifiers learn from, at most about.
+#: Different texts of each language that the classifiers learn from, at most.
 DOCUMENTS_PER_LANGUAGE = 400
 #: Share of the second-best language's loss above which the best one is in doubt.
 AMBIGUOUS = 0.8
@@ -101,16 +101,21 @@ def _learn(features: np.ndarray, labels: np.ndarray, languages: list[str]) -> La
 def train(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the text and lang columns of labelled documents.
 
-    Of each language about `per_language` documents are used, chosen by a hash of
-    their text; the others only count. Rows without text, letters or language teach
+    Of each language at most `per_language` different texts are used, chosen by their
+    hash; copies of a text count once. Rows without text, letters or language teach
     nothing; without any others the model knows no language.
     """
-    labelled = documents.select("text", "lang").where("text is not null and lang is not null")
-    counts = {x["lang"]: x["count"] for x in labelled.groupBy("lang").count().collect()}  # one row per language
+    labelled = documents.select("text", "lang", F.xxhash64("text").alias("hash")).where("text is not null and lang is not null")
+    different = labelled.select("lang", "hash").distinct()
+    counts = {x["lang"]: x["count"] for x in different.groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return LanguageModel([], *[np.zeros(0)] * 4)
-    share = F.create_map(*[F.lit(x) for pair in ((k, min(1.0, per_language / n)) for k, n in counts.items()) for x in pair])
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    share = F.create_map(*[F.lit(x) for pair in ((k, min(1.0, 2 * per_language / n)) for k, n in counts.items()) for x in pair])
+    # About twice as many texts as needed are drawn, and the first of them by hash are taken.
+    drawn = labelled.where(F.pmod("hash", F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    once = drawn.groupBy("lang", "hash").agg(F.first("text").alias("text"))
+    chosen = once.withColumn("place", place).where(F.col("place") <= per_language)
 
     @F.arrow_udf("binary")
     def features(texts: pa.Array) -> pa.Array:
