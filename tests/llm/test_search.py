@@ -89,6 +89,15 @@ def test_repeated_passages(spark, monkeypatch):
     assert repeated_passages.remove_repeats(table.limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    passage, short = " ".join(f"p{k}" for k in range(25)), " ".join(f"s{k}" for k in range(22))
+    long = " ".join(f"w{k}" for k in range(60)) + " " + passage
+    rows = [(None, short), (None, long), (5, long), (5, short), (7, "own " + passage), (8, short), (8, short)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    left = sorted((x["document"]["doc_id"] or 0, x["n_words"], x["n_removed"]) for x in found)
+    assert left == [(0, 22, 0), (0, 85, 0), (5, 22, 22), (5, 85, 85), (7, 26, 25), (8, 22, 22), (8, 22, 22)]
+
+
 def test_edit_fingerprints_follow_edits(spark):
     texts = [x for x in made_up_texts(40, words=900) if x and len(x) > 1000]
     edited = [x[: len(x) // 2] + "new" + x[len(x) // 2 :] for x in texts]

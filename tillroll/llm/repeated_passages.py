@@ -112,72 +112,85 @@ class Automaton:
             last = new
 
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Rows as id, tie and document. Rows with the same id, or none, differ in tie, which is written once for them."""
+    spark = documents.sparkSession
+    shared, tied = run_folder(spark, "shared_ids"), run_folder(spark, "tied_documents")
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
+    rows = documents.select(key, F.struct(*[F.col(f"`{x}`") for x in documents.columns]).alias("document"))
+    documents.select(key).groupBy("id").count().where("count > 1").select("id").write.parquet(shared)
+    ids = spark.read.parquet(shared)
+    rows.join(ids, "id", "left_semi").withColumn("tie", F.monotonically_increasing_id()).write.parquet(tied)
+    alone = rows.join(ids, "id", "left_anti").withColumn("tie", F.lit(0).cast("long"))
+    return alone.unionByName(spark.read.parquet(tied)).select("id", "tie", "document")
+
+
 def _anchors(documents: DataFrame) -> DataFrame:
-    """Every run of windows with one anchor: anchor, id, start, windows."""
+    """Every run of windows with one anchor: anchor, id, tie, start, windows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                runs = [anchored(split_words(x.as_py())) for x in part.column(1)]
-                ids = np.repeat(part.column(0).to_numpy(), [len(x[0]) for x in runs])
+                runs = [anchored(split_words(x.as_py())) for x in part.column(2)]
+                ids, ties = (np.repeat(part.column(k).to_numpy(), [len(x[0]) for x in runs]) for k in (0, 1))
                 anchors, starts, windows = (np.concatenate(x) for x in zip(*runs, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors), pa.array(ids), pa.array(starts.astype(np.int32)), pa.array(windows.astype(np.int32))],
-                    ["anchor", "id", "start", "windows"],
+                    [pa.array(x) for x in (anchors, ids, ties, starts.astype(np.int32), windows.astype(np.int32))],
+                    ["anchor", "id", "tie", "start", "windows"],
                 )
 
-    return documents.mapInArrow(find, "anchor long, id long, start int, windows int")
+    return documents.mapInArrow(find, "anchor long, id long, tie long, start int, windows int")
 
 
 def _passages(marked: DataFrame) -> DataFrame:
-    """The words of every run whose anchor repeats: shard, words, and its place (id, start).
+    """The words of every run whose anchor repeats: shard, words, and its place (id, tie, start).
 
     Equal passages that a task meets in a row of documents go out once, with their first place.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places: dict[tuple[int, bytes], tuple[int, int]] = {}
+        places: dict[tuple[int, bytes], tuple[int, int, int]] = {}
 
         def rows() -> pa.RecordBatch:
             shards, words = zip(*places, strict=True)
-            keys, starts = zip(*places.values(), strict=True)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in (shards, words, keys, starts)], ["shard", "words", "id", "start"])
+            columns = (shards, words, *zip(*places.values(), strict=True))
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shard", "words", "id", "tie", "start"])
 
-        def note(shard: int, words: bytes, place: tuple[int, int]) -> None:
+        def note(shard: int, words: bytes, place: tuple[int, int, int]) -> None:
             places[shard, words] = min(place, places.get((shard, words), place))
 
         for batch in batches:
-            for key, document, runs in zip(*batch.columns, strict=True):
+            for key, tie, document, runs in zip(*batch.columns, strict=True):
                 if not runs.is_valid:
                     continue
-                key, words = key.as_py(), split_words(document["text"].as_py())
+                key, tie, words = key.as_py(), tie.as_py(), split_words(document["text"].as_py())
                 for run in runs.as_py():
                     start, end = run["start"], run["start"] + run["windows"]
                     if run["common"]:
                         for k in range(start, end):
                             window = b" ".join(words[k : k + WINDOW])
-                            note(xxhash.xxh64_intdigest(window) - (1 << 63), window, (key, k))
+                            note(xxhash.xxh64_intdigest(window) - (1 << 63), window, (key, tie, k))
                     else:
-                        note(run["anchor"], b" ".join(words[start : end + WINDOW - 1]), (key, start))
+                        note(run["anchor"], b" ".join(words[start : end + WINDOW - 1]), (key, tie, start))
                 if len(places) > PASSAGES:
                     yield rows()
                     places.clear()
         if places:
             yield rows()
 
-    return marked.select("id", "document", "runs").mapInArrow(cut, "shard long, words binary, id long, start long")
+    return marked.select("id", "tie", "document", "runs").mapInArrow(cut, "shard long, words binary, id long, tie long, start long")
 
 
 def _first_places(passages: DataFrame) -> DataFrame:
-    """Windows of repeated runs that are no repeats themselves: id, start, and one bit per window from there."""
+    """Windows of repeated runs that are no repeats themselves: id, tie, start, and one bit per window from there."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([y.as_py() for y in x] for batch in batches for x in zip(*batch.columns, strict=True))
-        found: list[tuple[int, int, int]] = []
+        found: list[tuple[int, int, int, int]] = []
         for _, members in groupby(rows, lambda x: x[0]):
             automaton, waiting = None, None
-            for _, joined, key, start in members:
+            for _, joined, key, tie, start in members:
                 if joined == waiting:
                     continue
                 words = joined.split(b" ")
@@ -192,14 +205,15 @@ def _first_places(passages: DataFrame) -> DataFrame:
                         automaton.add(words)
                 if new:
                     waiting = joined
-                    found.append((key, start, new))
+                    found.append((key, tie, start, new))
             if len(found) > PASSAGES:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["id", "start", "new"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["id", "tie", "start", "new"])
                 found = []
         if found:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["id", "start", "new"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found, strict=True)], ["id", "tie", "start", "new"])
 
-    return passages.repartition("shard").sortWithinPartitions("shard", "id", "start").mapInArrow(match, "id long, start long, new long")
+    ordered = passages.repartition("shard").sortWithinPartitions("shard", "id", "tie", "start")
+    return ordered.mapInArrow(match, "id long, tie long, start long, new long")
 
 
 def _without_repeats(texts: pa.Array, runs: pa.Array, firsts: pa.Array) -> pa.Array:
@@ -232,21 +246,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     in a document with a smaller doc_id, or before it in the same one. Windows are
     judged on the texts as they came. `kept` has the other words, joined by one
     blank. Only doc_id and text are read; the row keeps all its columns. A null text
-    has no words. Rows that share an id count as one document and lose the same
-    places; those without an id are one document that comes first.
+    has no words. Rows that share an id are documents of their own, in any order;
+    so are those without an id, which come first.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "repeated_passages")
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
-    anchors = _anchors(documents.select(key, "text"))
+    rows = _keyed(documents)
+    anchors = _anchors(rows.select("id", "tie", "document.text"))
     repeated = anchors.groupBy("anchor").count().where("count > 1")
     repeated.select("anchor", (F.col("count") > COMMON).alias("common")).write.parquet(folder)
     repeated = spark.read.parquet(folder)  # a plain table, so that the join can split a common anchor's rows
-    runs = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_list(F.struct("start", "windows", "anchor", "common")).alias("runs"))
-    rows = documents.select(key, F.struct(*[F.col(f"`{x}`") for x in documents.columns]).alias("document"))
-    marked = rows.join(runs, "id", "left")
+    runs = anchors.join(repeated, "anchor").groupBy("id", "tie").agg(F.collect_list(F.struct("start", "windows", "anchor", "common")).alias("runs"))
+    marked = rows.join(runs, ["id", "tie"], "left")
     firsts = _first_places(_passages(marked))
-    firsts = firsts.groupBy("id").agg(F.collect_list(F.struct("start", "new")).alias("firsts"))
+    firsts = firsts.groupBy("id", "tie").agg(F.collect_list(F.struct("start", "new")).alias("firsts"))
     without_repeats = F.arrow_udf(_without_repeats, "struct<n_words:bigint, n_removed:bigint, kept:string>")
-    found = marked.join(firsts, "id", "left").withColumn("found", without_repeats("document.text", "runs", "firsts"))
+    found = marked.join(firsts, ["id", "tie"], "left").withColumn("found", without_repeats("document.text", "runs", "firsts"))
     return found.select("document", "found.*")
