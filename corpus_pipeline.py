@@ -32,9 +32,16 @@ def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Rows without an id go."""
-    groups = simhash.near_copies(docs)
-    return docs.join(groups.select(F.col("component_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep one document of each group of near copies: that with the smallest id, or any one if none has an id."""
+    folder = run_folder(spark, "one_of_each_group")
+    document = F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("document")
+    docs.select(F.monotonically_increasing_id().alias("row"), document).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash.near_copies(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("without_id"), "doc_id", "row")).alias("first")
+    chosen = members.groupBy("component_id").agg(first).select("first.row")
+    return rows.join(chosen, "row", "left_semi").select("document.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

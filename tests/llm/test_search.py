@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import edit_fingerprints, repeated_passages, similar_vectors, simhash
 from tillroll.llm.components import components
 
@@ -45,6 +46,15 @@ def test_fingerprints_and_groups(spark):
     assert [rows[k]["component_id"] for k in range(len(texts))] == group.tolist()
 
 
+def test_one_document_of_each_group_stays(spark):
+    draw = random.Random(5)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdefgh", k=4)) for _ in range(200)) for _ in range(4))
+    rows = [(None, a), (3, b), (3, b), (None, b), (9, c), (4, c), (None, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted((x["text"], x["doc_id"]) for x in found) == sorted([(a, None), (b, 3), (c, 4), (d, None)])
+
+
 def test_no_pair_of_fingerprints_is_lost():
     draw = np.random.default_rng(2)
     for count in (1, 5_000, 10**7, 10**10):
