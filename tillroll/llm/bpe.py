@@ -30,6 +30,8 @@ WORD_PATTERN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 ANY_TIME = 1 << 40
+#: Pieces whose ids a task keeps; merges cost more than the library's, so more than usual.
+REMEMBERED = 700_000
 
 
 class PairEncoder:
@@ -45,15 +47,15 @@ class PairEncoder:
             self.joined_at.setdefault(pair, time)
             if whole not in self.halves:
                 self.halves[whole], self.made_at[whole] = pair, time
-        reachable = {x: n for x, n in vocabulary.items() if len(x) == 1 or n in self.halves}
+        self.reachable = reachable = {x: n for x, n in vocabulary.items() if len(x) == 1 or n in self.halves}
         self.shorter = {
             number: next((reachable[x[:k]] for k in range(len(x) - 1, 0, -1) if x[:k] in reachable), None)
             for x, number in reachable.items()
         }
-        # Words are scanned from their end, so that matches end where tokens start.
         self.automaton = ahocorasick.Automaton()
-        for token, number in reachable.items():
-            self.automaton.add_word(token[::-1], (len(token), number))
+        # Each node is searched from its first branch on. Merges are listed by use, so common signs go first.
+        for token, number in sorted(reachable.items(), key=lambda x: len(x[0]) == 1):
+            self.automaton.add_word(token, number)
         self.automaton.make_automaton()
         self.side_by_side: dict[tuple[int, int], bool] = {}
 
@@ -82,28 +84,40 @@ class PairEncoder:
 
     def encode(self, word: str) -> list[int]:
         """Ids of one word, written in the byte alphabet."""
-        n = len(word)
-        longest, sizes = [0] * n, [0] * n
-        for end, (size, token) in self.automaton.iter(word[::-1]):
-            start = n - 1 - end
-            if size > sizes[start]:
-                sizes[start], longest[start] = size, token
+        whole = self.reachable.get(word)
+        if whole is not None:
+            return [whole]
+        n, size_of, shorter, apart = len(word), self.size_of, self.shorter, self.side_by_side
+        longest_from = self.automaton.iter_long  # longest tokens one after another
         closed = bytearray(n + 1)
         taken: list[int] = []
-        at, token = 0, longest[0]
-        while at < n:
-            while token is not None and (
-                closed[at + self.size_of[token]] or (taken and not self.compatible(taken[-1], token))
-            ):
-                token = self.shorter[token]
+        matches = longest_from(word)
+        at, before, longest = 0, None, next(matches)[1]
+        token = longest
+        while True:
+            while token is not None:
+                end = at + size_of[token]
+                if not closed[end]:
+                    if before is None:
+                        break
+                    fits = apart.get((before, token))
+                    if fits or (fits is None and self.compatible(before, token)):
+                        break
+                token = shorter[token]
             if token is None:  # nothing fits here: the token before has to be another
                 closed[at] = 1
                 token = taken.pop()
-                at -= self.size_of[token]
+                at -= size_of[token]
+                before = taken[-1] if taken else None
+                token, longest = shorter[token], None
             else:
                 taken.append(token)
-                at += self.size_of[token]
-                token = longest[at] if at < n else None
+                if end == n:
+                    break
+                if token is not longest:
+                    matches = longest_from(word, end)
+                at, before, longest = end, token, next(matches)[1]
+                token = longest
         return taken
 
 
@@ -118,6 +132,8 @@ class Codec:
         signs = dict(enumerate(alphabet))
 
         def encode_chunk(chunk: str) -> list[int]:
+            if chunk[chunk[0] == " " :].isalpha():  # one word, in any script
+                return pairs.encode(chunk.encode().decode("latin-1").translate(signs))
             ids: list[int] = []
             for word in WORD_PATTERN.findall(chunk):
                 ids += pairs.encode(word.encode().decode("latin-1").translate(signs))
@@ -125,7 +141,7 @@ class Codec:
 
         specials = {x["content"]: x["id"] for x in file.get("added_tokens", [])}
         largest = max(*vocabulary.values(), *specials.values())
-        self.encoder = ChunkEncoder(encode_chunk, SPACED_WORDS, specials, largest)
+        self.encoder = ChunkEncoder(encode_chunk, SPACED_WORDS, specials, largest, REMEMBERED)
         byte_of = {sign: x for x, sign in enumerate(alphabet)}
         tokens = {number: bytes(byte_of[x] for x in token) for token, number in vocabulary.items()}
         tokens |= {number: token.encode() for token, number in specials.items()}

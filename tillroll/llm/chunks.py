@@ -23,7 +23,7 @@ WORDS = re.compile(rf"{PLAIN_WORD}|[^{SPACE}]+")
 #: Pieces that are one word to every vocabulary, with nothing to normalise but their case.
 ONE_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
-#: Entries a task keeps. A full memory is emptied; frequent words are back at once.
+#: Entries a task keeps. The older half goes when the newer one is full, but for words that came up again.
 REMEMBERED = 400_000
 
 
@@ -40,14 +40,20 @@ def byte_alphabet() -> list[str]:
 class Known(dict):
     """Ids of the pieces met so far, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], most: int):
         super().__init__()
         self.encode = encode
+        self.most = most
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
             self.clear()
-        found = self[chunk] = array("I", self.encode(chunk)).tobytes()
+        found = self.older.get(chunk)
+        if found is None:
+            found = array("I", self.encode(chunk)).tobytes()
+        self[chunk] = found
         return found
 
 
@@ -64,12 +70,13 @@ class ChunkEncoder:
         chunk_pattern: re.Pattern,
         specials: dict[str, int],
         largest_id: int,
+        remembered: int = REMEMBERED,
     ):
         self.largest_id = largest_id
         self.chunk_pattern = chunk_pattern
         self.specials = specials
         self.split_specials = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
-        self.known = Known(encode)
+        self.known = Known(encode, remembered)
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of one text as unsigned 32-bit integers; none for a null or empty text."""
