@@ -16,8 +16,21 @@ from tillroll.session import run_folder
 from tillroll.sources.tables import read_table
 
 
+#: Rows that Python workers get at once, with their whole texts.
+BATCH_ROWS = "500"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few hundred at a time, so that batches of long ones don't fill an executor's memory.
+
+    Stays set for the session, because tables are computed after a stage returns.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language is clear. The documents' own labels teach it; without any, all stay."""
+    small_batches(spark)
     model = language.train(docs)
     if not model.languages:
         return docs
@@ -27,12 +40,14 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that read like trusted ones of their language; those without text go."""
+    small_batches(spark)
     model = text_quality.train(docs, read_table(spark, tables_dir, "labels"))
     return docs.where(text_quality.accepted(text_quality.perplexity(F.col("text"), model), F.col("lang"), model))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest id, or any one if none has an id."""
+    small_batches(spark)
     folder = run_folder(spark, "one_of_each_group")
     document = F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("document")
     docs.select(F.monotonically_increasing_id().alias("row"), document).write.parquet(folder)
@@ -46,6 +61,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take passages out that an earlier document has. Untouched texts keep their white space."""
+    small_batches(spark)
     found = repeated_passages.remove_repeats(docs)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("document.text"))
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
@@ -54,6 +70,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place every document in sequences of equal length."""
+    small_batches(spark)
     return jobs.packed_documents(docs)
 
 
