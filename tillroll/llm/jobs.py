@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, language, masked_words, packing, repeated_passages, similar_vectors, simhash, text_quality, token_files
+from tillroll.llm import bpe, language, masked_words, near_vectors, packing, repeated_passages, similar_vectors, simhash, text_quality, token_files
 from tillroll.llm.vocabulary import read_vocabulary
 from tillroll.session import run_folder
 from tillroll.sources.tables import read_table
@@ -108,3 +108,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = repeated_passages.remove_repeats(documents)
     return found.select("document.doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every vector among all those with a cosine of 0.9 or more."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = near_vectors.near_groups(vectors.select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector")))
+    return found.withColumnRenamed("id", "vec_id")
