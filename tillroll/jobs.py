@@ -14,13 +14,18 @@ from tillroll.plans import (
     corrected_sales,
     customer_analytics,
     data_quality,
+    gap_repair,
     ingest,
     loads,
     models,
+    month_ledger,
+    recommendations,
     reports,
     returns,
+    shopping_habits,
     sketches,
     store_analytics,
+    store_versions,
     text_reports,
 )
 from tillroll.session import run_folder
@@ -376,3 +381,39 @@ def nightly_store_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corrected_sales.nightly_store_day_totals(
         spark, read_sales_lines(spark, tables_dir), read_store_lines(spark, tables_dir), f"{run}/lines", f"{run}/output"
     ).store_days
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.item_recommendations(_sales(spark, tables_dir))
+
+
+def sales_with_store_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_versions.sales_with_store_version(
+        _sales(spark, tables_dir), read_stores(spark, tables_dir), run_folder(spark, "sales_with_store_version"))
+
+
+def purchase_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shopping_habits.purchase_sequences(_sales(spark, tables_dir))
+
+
+def store_customer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shopping_habits.store_customer_overlap(_sales(spark, tables_dir))
+
+
+def store_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shopping_habits.store_level_shifts(_sales(spark, tables_dir))
+
+
+def sales_gap_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gap_repair.sales_gap_repair(_sales(spark, tables_dir), run_folder(spark, "sales_gap_repair"))
+
+
+def store_month_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post the extract lines in two loads, those of the first half of the time first, then write the ledger."""
+    lines = read_sales_lines(spark, tables_dir)
+    run = run_folder(spark, "store_month_ledger")
+    first, last = lines.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    if first is not None:
+        month_ledger.post_lines(spark, lines.where(F.col("loaded_at") <= F.lit(first + (last - first) / 2)), f"{run}/table")
+        month_ledger.post_lines(spark, lines, f"{run}/table")
+    return month_ledger.write_ledger(spark, f"{run}/table", f"{run}/ledger")
