@@ -26,8 +26,8 @@ from tillroll.session import run_folder
 
 #: Vectors that the centroids and typical parts are learned from, and the most lists there are.
 SAMPLE, MOST_LISTS = 16_384, 1024
-#: Vectors in a list on average, and the most members and visitors of a list that meet at once.
-LIST_ROWS, PART_ROWS = 2048, 2048
+#: Vectors in a list on average, and about the most of a list that are compared at once.
+LIST_ROWS, PART_ROWS = 4096, 4096
 PARTS, TYPICAL = 8, 256
 STEP, PAIRS = 256, 32_768
 
@@ -112,35 +112,39 @@ def _joined(hits: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _partners(model: Quantiser, place: int, members: pa.StructArray, visitors: pa.StructArray, cosine: float) -> tuple[dict[int, int], list]:
-    """How many rows each row of this list and its visitors is linked with here, and links that connect them."""
+def _partners(
+    model: Quantiser, lists: tuple[int, int], left: pa.StructArray, right: pa.StructArray, same: bool, cosine: float
+) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Compare rows of one list with those of another, or with themselves: (node, partners) and links that connect them.
+
+    A pair is compared if either row visits the other's list.
+    """
     read = lambda rows, name: rows.field(name).to_numpy(zero_copy_only=False)
-    matrix = lambda rows, name: rows.field(name).flatten().to_numpy().reshape(len(rows), -1)
-    own, others = matrix(members, "vector"), matrix(visitors, "vector")
-    codes = np.frombuffer(b"".join(members.field("code").to_pylist()), np.uint8).reshape(len(members), -1)
-    room = np.sqrt(2 - 2 * cosine) + read(members, "off")
-    ids, copies, visitor_ids, visitor_copies = read(members, "node"), read(members, "copies"), read(visitors, "node"), read(visitors, "copies")
-    # A pair is counted for the visitor here, and for the member too unless that visits the other's list.
-    homes, home = np.unique(read(visitors, "home"), return_inverse=True)
-    counted_there = np.stack([[x in seen for seen in map(set, members.field("visits").to_pylist())] for x in homes.tolist()])
-    hits = np.zeros((len(others), len(own)), bool)
-    for at in range(0, len(others), STEP):
-        near = model.squared_distances(others[at : at + STEP], place, codes) <= (room * (1 + 1e-4) + 1e-4) ** 2
-        row, column = np.nonzero(near & (visitor_ids[at : at + STEP, None] != ids[None]))
-        for some in range(0, len(row), PAIRS):
-            a, b = row[some : some + PAIRS] + at, column[some : some + PAIRS]
-            alike = np.einsum("ij,ij->i", others[a], own[b]) >= cosine
-            hits[a[alike], b[alike]] = True
-    counts: dict[int, int] = {}
-    for x, n in zip(visitor_ids.tolist(), (hits @ copies).tolist(), strict=True):
-        counts[x] = counts.get(x, 0) + n
-    late = np.zeros(len(own), np.int64)
-    for number in range(len(homes)):
-        mine = home == number
-        late += np.where(counted_there[number], 0, visitor_copies[mine] @ hits[mine])
-    for x, n in zip(ids.tolist(), late.tolist(), strict=True):
-        counts[x] = counts.get(x, 0) + n
-    return counts, [(int(visitor_ids[a]), int(ids[b])) for a, b in _joined(hits)]
+    ids, other_ids, copies, other_copies = read(left, "node"), read(right, "node"), read(left, "copies"), read(right, "copies")
+    own, others = _unit(left.field("vector")), _unit(right.field("vector"))
+    codes = np.frombuffer(b"".join(right.field("code").to_pylist()), np.uint8).reshape(len(right), -1)
+    room = (np.sqrt(2 - 2 * cosine) + read(right, "off")) * (1 + 1e-4) + 1e-4
+    going, coming = _visiting(left.field("visits"), lists[1]), _visiting(right.field("visits"), lists[0])
+    hits = np.zeros((len(own), len(others)), bool)
+    for rows, columns in ((np.flatnonzero(going), np.arange(len(others))), (np.flatnonzero(~going), np.flatnonzero(coming))):
+        for at in range(0, len(rows) if len(columns) else 0, STEP):
+            some = rows[at : at + STEP]
+            near = model.squared_distances(own[some], lists[1], codes[columns]) <= room[columns] ** 2
+            row, column = np.nonzero(near & (ids[some, None] != other_ids[columns]))
+            for first in range(0, len(row), PAIRS):
+                a, b = some[row[first : first + PAIRS]], columns[column[first : first + PAIRS]]
+                alike = np.einsum("ij,ij->i", own[a], others[b]) >= cosine
+                hits[a[alike], b[alike]] = True
+    counts = list(zip(ids.tolist(), (hits @ other_copies).tolist(), strict=True))
+    if not same:
+        counts += zip(other_ids.tolist(), (copies @ hits).tolist(), strict=True)
+    return [x for x in counts if x[1]], [(int(ids[a]), int(other_ids[b])) for a, b in _joined(hits)]
+
+
+def _visiting(visits: pa.ListArray, place: int) -> np.ndarray:
+    """Which rows visit a list. Every row visits one at least."""
+    offsets = visits.offsets.to_numpy()
+    return np.logical_or.reduceat(visits.flatten().to_numpy() == place, offsets[:-1] - offsets[0])
 
 
 def usable(vector: Column) -> Column:
@@ -156,20 +160,18 @@ def _unit(vectors: pa.Array) -> np.ndarray:
 
 
 def _placed(nodes: DataFrame, cosine: float) -> tuple[DataFrame, Quantiser]:
-    """Nodes with unit vector, list, lists to visit and code, and the quantiser."""
+    """Nodes with their list, lists to visit and code, and the quantiser."""
     lists = min(MOST_LISTS, max(1, nodes.count() // LIST_ROWS))
     sample = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"].combine_chunks()
     model = Quantiser.of(_unit(sample), lists)
     apart = float(np.sqrt(2 - 2 * cosine))
 
-    @F.arrow_udf("struct<vector:array<double>, home:int, visits:array<int>, code:binary, off:double>")
+    @F.arrow_udf("struct<home:int, visits:array<int>, code:binary, off:double>")
     def place(vectors: pa.Array) -> pa.Array:
         rows = _unit(vectors)
         home, visits = model.lists(rows, apart)
         codes, off = model.codes(rows, home)
-        wide = np.arange(len(rows) + 1, dtype=np.int32)
         parts = [
-            pa.ListArray.from_arrays(pa.array(wide * np.int32(rows.shape[1])), pa.array(rows.ravel())),
             pa.array(home.astype(np.int32)),
             pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(visits.sum(axis=1))]).astype(np.int32)), pa.array(np.nonzero(visits)[1].astype(np.int32))
@@ -177,16 +179,31 @@ def _placed(nodes: DataFrame, cosine: float) -> tuple[DataFrame, Quantiser]:
             pa.array([x.tobytes() for x in codes], pa.binary()),
             pa.array(off),
         ]
-        return pa.StructArray.from_arrays(parts, ["vector", "home", "visits", "code", "off"])
+        return pa.StructArray.from_arrays(parts, ["home", "visits", "code", "off"])
 
-    return nodes.select("node", "copies", place("vector").alias("place")).select("node", "copies", "place.*"), model
+    return nodes.select("node", "copies", "vector", place("vector").alias("place")).select("node", "copies", "vector", "place.*"), model
 
 
-def _in_parts(rows: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Rows of each list in arrays of bounded size."""
-    parts = rows.groupBy("list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))  # one row per list
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).alias(f"{name}_part")
-    return rows.join(F.broadcast(parts), "list").groupBy("list", part).agg(F.collect_list(F.struct(*columns)).alias(name))
+def _meetings(placed: DataFrame, folder: str) -> DataFrame:
+    """Arrays of nodes that have to be compared: lists (the two lists' numbers), same, left, right.
+
+    Lists are cut into blocks of bounded size. Every two blocks meet once, if any
+    node visits the other's list; a block also meets itself.
+    """
+    spark = placed.sparkSession
+    parts = placed.groupBy("home").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))  # one row per list
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    row = F.struct("node", "copies", "vector", "code", "off", "visits")
+    block = F.struct(F.col("home").alias("list"), part.alias("part")).alias("block")
+    placed.join(F.broadcast(parts), "home").groupBy(block).agg(F.collect_list(row).alias("rows")).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    visits = placed.select("home", F.explode("visits").alias("visited"))
+    lists = visits.select(F.least("home", "visited").alias("a"), F.greatest("home", "visited").alias("b")).distinct()
+    side = lambda x: blocks.select(F.col("block.list").alias(x), F.col("block").alias(f"block_{x}"))
+    pairs = lists.join(side("a"), "a").join(side("b"), "b").where("block_a <= block_b").select("block_a", "block_b")
+    sent = blocks.select(F.col("block").alias("block_a"), F.col("rows").alias("left")).join(pairs, "block_a")
+    met = sent.join(blocks.select(F.col("block").alias("block_b"), F.col("rows").alias("right")), "block_b")
+    return met.select(F.array("block_a.list", "block_b.list").alias("lists"), (F.col("block_a") == F.col("block_b")).alias("same"), "left", "right")
 
 
 def near_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -216,23 +233,20 @@ def near_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     placed, model = _placed(nodes, cosine)
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
-    members = _in_parts(placed.withColumn("list", F.col("home")), ["node", "copies", "vector", "code", "off", "visits"], "members")
-    visitors = _in_parts(placed.withColumn("list", F.explode("visits")), ["node", "copies", "vector", "home"], "visitors")
-
     @F.arrow_udf("struct<counts:array<struct<node:bigint, n:bigint>>, links:array<struct<a:bigint, b:bigint>>>")
-    def compare(lists: pa.Array, members: pa.Array, visitors: pa.Array) -> pa.Array:
-        found = [_partners(model, x.as_py(), y.values, z.values, cosine) for x, y, z in zip(lists, members, visitors, strict=True)]
+    def compare(lists: pa.Array, same: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        rows = zip(lists.to_pylist(), left, right, same.to_pylist(), strict=True)
+        found = [_partners(model, tuple(x), y.values, z.values, one, cosine) for x, y, z, one in rows]
         return pa.array(
-            [{"counts": [{"node": k, "n": n} for k, n in x.items() if n], "links": [{"a": a, "b": b} for a, b in y]} for x, y in found],
+            [{"counts": [{"node": k, "n": n} for k, n in x], "links": [{"a": a, "b": b} for a, b in y]} for x, y in found],
             pa.struct([
                 ("counts", pa.list_(pa.struct([("node", pa.int64()), ("n", pa.int64())]))),
                 ("links", pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))),
             ]),
         )
 
-    # Arrays are dealt over tasks one by one, as each pair of them takes a while.
-    pairs = members.join(visitors, "list").repartition("list", "members_part", "visitors_part")
-    pairs.select(compare("list", "members", "visitors").alias("found")).select("found.*").write.parquet(f"{folder}/found")
+    pairs = _meetings(placed, folder)
+    pairs.select(compare("lists", "same", "left", "right").alias("found")).select("found.*").write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     counts = found.select(F.explode("counts").alias("x")).groupBy("x.node").agg(F.sum("x.n").alias("others"))
     groups = components(found.select(F.explode("links").alias("x")).select("x.*"))
