@@ -89,7 +89,8 @@ def start_sales_ingest(
 
 
 def read_ingested_sales(spark: SparkSession, output: str) -> DataFrame:
-    rows = spark.read.parquet(output).where(F.col("outcome") == ACCEPTED)
+    schema = route_outcome(parse_sales_lines(spark.createDataFrame([], SALES_TEXT_SCHEMA))).schema
+    rows = spark.read.schema(schema).parquet(output).where(F.col("outcome") == ACCEPTED)
     return rows.select("file_name", "line_number", "loaded_at", *SALES_COLUMNS)
 
 
@@ -313,6 +314,9 @@ def start_extract_folder_load(
     so every file counts once however often the stream stops.
     """
     files = spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).text(landing)
+    none = file_totals(parse_sales_lines(spark.createDataFrame([], SALES_TEXT_SCHEMA)))
+    for kind in ("changes", "merged"):  # so that totals can be read before any file lands
+        none.write.mode("ignore").parquet(batch_folder(f"{output}/totals/{kind}", -1))
     write_totals = partial_sink(f"{output}/totals", ["file_name"], file_totals, FILE_TOTALS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
