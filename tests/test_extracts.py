@@ -104,6 +104,14 @@ def test_store_net_paid_report_counts_rejects(spark, scratch, lines):
         text_reports.store_net_paid_report(spark, lines, run.output, f"{scratch}/work2")
 
 
+def test_strict_reports_fail_on_a_bad_number(spark, scratch, lines):
+    with pytest.raises(ValueError, match="1 lines"):
+        text_reports.store_net_paid_report(spark, lines, f"{scratch}/out", f"{scratch}/work", 10, 2451000, 2451003, strict=True)
+    clean = lines.where("not (file_name = 'a.dat' and line_number = 7)")
+    run = text_reports.store_net_paid_report(spark, clean, f"{scratch}/out", f"{scratch}/work2", 10, 2451000, 2451003, strict=True)
+    assert run.rejected == 0 and run.result.count() == 4
+
+
 def test_day_report_reads_every_record_on_a_line(spark, scratch, lines):
     run = text_reports.day_net_paid_inc_tax_report(spark, lines, f"{scratch}/out", f"{scratch}/work",
                                                    k=10, start=2451000, end=2451003)

@@ -102,3 +102,20 @@ def test_floor_space_report_reads_only_key_and_floor(spark, files):
         spark, read_lines(spark, str(files / "sales.dat")), read_lines(spark, str(files / "store.dat")),
         str(files / "r6"), str(files / "w6"), 10, START, END)
     assert _report(spark, run.output)[4] == "5\t100\t400.0"
+
+
+def test_narrow_records_count_on_request(spark, files):
+    lines = read_lines(spark, str(files / "sales.dat"))
+    typed = read_sales_text(spark, str(files / "sales.dat"))
+    narrow, wide = (
+        (
+            text_reports.daily_counts_report(spark, lines, str(files / f"c{x}"), str(files / f"cw{x}"), START, END, full_width=x).result.collect(),
+            text_reports.day_net_paid_inc_tax_report(spark, lines, str(files / f"d{x}"), str(files / f"dw{x}"), 9, START, END, full_width=x).result.collect(),
+        )
+        for x in (False, True)
+    )
+    counts, days = ({tuple(x)[0]: tuple(x)[1] for x in rows} for rows in narrow)
+    assert counts == {x[0]: x[1] + (x[0] == 2451003) for x in wide[0]}  # one line has no amounts
+    assert days == {x[0]: float(x[1]) + 10.75 * (x[0] == 2451002) for x in wide[1]}  # one has no profit
+    assert reports.daily_sales_counts(typed, START, END, full_width=False).collect() == narrow[0]
+    assert reports.top_days_by_net_paid_inc_tax(typed, 9, START, END, full_width=False).collect() == narrow[1]

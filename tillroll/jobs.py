@@ -26,6 +26,7 @@ from tillroll.plans import (
     sketches,
     store_analytics,
     store_versions,
+    stored_quantiles,
     text_reports,
 )
 from tillroll.session import run_folder
@@ -417,3 +418,13 @@ def store_month_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
         month_ledger.post_lines(spark, lines.where(F.col("loaded_at") <= F.lit(first + (last - first) / 2)), f"{run}/table")
         month_ledger.post_lines(spark, lines, f"{run}/table")
     return month_ledger.write_ledger(spark, f"{run}/table", f"{run}/ledger")
+
+
+def trailing_net_paid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "trailing_net_paid_quantiles")
+    stored_quantiles.add_sales(_sales(spark, tables_dir), f"{run}/table", "all", f"{run}/work")
+    return stored_quantiles.trailing_quantiles(spark, f"{run}/table")
+
+
+def returns_from_oldest_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.returns_from_oldest_sales(_sales(spark, tables_dir), read_returns(spark, tables_dir))

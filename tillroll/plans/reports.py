@@ -112,15 +112,17 @@ ORDER BY quantity DESC, ss_item_sk DESC LIMIT 10
 
 
 def daily_net_paid_inc_tax_totals(
-    sales: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END
+    sales: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END, full_width: bool = True
 ) -> DataFrame:
     """Per day, exact net paid including tax over rows that also carry a profit.
 
     Rows without a profit are skipped although profit is not summed: the day
     report has always required the full record width, which an empty final
-    field fails.
+    field fails. With `full_width` off, they count too.
     """
-    rows = require_present(in_day_range(sales, start, end), "ss_net_profit")
+    rows = in_day_range(sales, start, end)
+    if full_width:
+        rows = require_present(rows, "ss_net_profit")
     return net_paid_inc_tax_by_day(rows.select("ss_sold_date_sk", "ss_net_paid_inc_tax"))
 
 
@@ -134,12 +136,12 @@ GROUP BY ss_sold_date_sk
 
 
 def top_days_by_net_paid_inc_tax(
-    sales: DataFrame, k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END
+    sales: DataFrame, k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END, full_width: bool = True
 ) -> DataFrame:
     """The k days with the largest net paid including tax, largest first."""
     check_k(k)
     order = [F.col("net_paid_inc_tax").desc(), F.col("ss_sold_date_sk").desc()]
-    return top_k(daily_net_paid_inc_tax_totals(sales, start, end), k, order).orderBy(*order)
+    return top_k(daily_net_paid_inc_tax_totals(sales, start, end, full_width), k, order).orderBy(*order)
 
 
 TOP_DAYS_BY_NET_PAID_INC_TAX_SQL = """
@@ -152,13 +154,18 @@ ORDER BY net_paid_inc_tax DESC, ss_sold_date_sk DESC LIMIT 10
 """
 
 
-def daily_sales_counts(sales: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END) -> DataFrame:
+def daily_sales_counts(
+    sales: DataFrame, start: int = DEFAULT_START, end: int = DEFAULT_END, full_width: bool = True
+) -> DataFrame:
     """Sale rows per day over [start, end], ordered by day.
 
     A row counts if any of its three amount columns is present: a record whose
-    amounts are all empty is too short to be a sale line.
+    amounts are all empty is too short to be a sale line. With `full_width` off,
+    every row counts.
     """
-    rows = require_any_present(in_day_range(sales, start, end), *AMOUNT_COLUMNS)
+    rows = in_day_range(sales, start, end)
+    if full_width:
+        rows = require_any_present(rows, *AMOUNT_COLUMNS)
     return count_by_day(rows.select("ss_sold_date_sk")).orderBy("ss_sold_date_sk")
 
 

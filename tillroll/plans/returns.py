@@ -8,7 +8,7 @@ repeats of a row are re-sent copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import city_key
@@ -145,3 +145,59 @@ UNION ALL SELECT sr_ticket_number, sr_item_sk, 'too_many_units', refunded FROM j
 UNION ALL SELECT sr_ticket_number, sr_item_sk, 'too_much_money', refunded FROM j WHERE refunded > paid
 UNION ALL SELECT sr_ticket_number, sr_item_sk, 'too_early', refunded FROM j WHERE day < sold_day
 """
+
+
+def returns_from_oldest_sales(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Returned units per item, taken from its oldest units sold: item, sale day, return day, units.
+
+    A return takes units sold up to its own day that no earlier return took. Units
+    beyond those come back without a sale day, so all units of a return day add up.
+    Rows without a day or a positive quantity don't count.
+
+    Both tables are summed per item and day first. Sold and returned units are then
+    numbered through, and each stretch between two ends of days is one match, so no
+    sale is ever compared with a return.
+    """
+    units = lambda rows, prefix, day, quantity, name: (
+        distinct_rows(rows.where(F.col(day).isNotNull() & (F.col(quantity) > 0)))
+        .groupBy(F.col(f"{prefix}_item_sk").cast("long").alias("i_item_sk"), F.col(day).cast("long").alias("day"))
+        .agg(F.sum(quantity).alias(name)))
+    both = units(sales, "ss", "ss_sold_date_sk", "ss_quantity", "sold").unionByName(
+        units(returns, "sr", "sr_returned_date_sk", "sr_return_quantity", "returned"), allowMissingColumns=True)
+    days = both.groupBy("i_item_sk", "day").agg(*[F.coalesce(F.sum(x), F.lit(0)).alias(x) for x in ("sold", "returned")])
+    by_day = Window.partitionBy("i_item_sk").orderBy("day")
+    sums = days.select("i_item_sk", "day", *[F.sum(x).over(by_day).alias(x) for x in ("sold", "returned")])
+    # Whenever more has come back than was sold so far, the excess has no sale.
+    excess = sums.withColumn("excess", F.greatest(F.lit(0), F.max(F.col("returned") - F.col("sold")).over(by_day)))
+    end = lambda last, without_sale, sold_day, returned_day: F.struct(
+        last.alias("end"), F.lit(without_sale).alias("without_sale"), sold_day.alias("sold_day"), returned_day.alias("returned_day"))
+    day, none = F.col("day"), F.lit(None).cast("long")
+    ends = excess.select("i_item_sk", F.inline(F.array(
+        end(F.col("sold"), False, day, none), end(F.col("returned") - F.col("excess"), False, none, day), end(F.col("excess"), True, none, day))))
+    # Days that add nothing end where the day before did: the earliest day with an end is the one that reached it.
+    ends = ends.groupBy("i_item_sk", "without_sale", "end").agg(F.min("sold_day").alias("sold_day"), F.min("returned_day").alias("returned_day"))
+    down = Window.partitionBy("i_item_sk", "without_sale").orderBy(F.desc("end"))
+    matches = ends.select(
+        "i_item_sk",
+        F.last("sold_day", True).over(down).alias("ss_sold_date_sk"),
+        F.last("returned_day", True).over(down).alias("sr_returned_date_sk"),
+        (F.col("end") - F.lead("end", 1, 0).over(down)).alias("units"))
+    return matches.where("units > 0 and sr_returned_date_sk is not null")
+
+
+RETURNS_FROM_OLDEST_SALES_SQL = """
+WITH units AS (
+  SELECT ss_item_sk AS item, ss_sold_date_sk AS day, ss_quantity AS sold, 0 AS back
+  FROM (SELECT DISTINCT * FROM store_sales) WHERE ss_sold_date_sk IS NOT NULL AND ss_quantity > 0
+  UNION ALL
+  SELECT sr_item_sk, sr_returned_date_sk, 0, sr_return_quantity
+  FROM (SELECT DISTINCT * FROM store_returns) WHERE sr_returned_date_sk IS NOT NULL AND sr_return_quantity > 0),
+days AS (SELECT item, day, SUM(sold) AS sold, SUM(back) AS back FROM units GROUP BY 1, 2),
+sums AS (SELECT *, SUM(sold) OVER d AS sold_end, SUM(back) OVER d AS back_end FROM days WINDOW d AS (PARTITION BY item ORDER BY day)),
+excess AS (SELECT *, GREATEST(0, MAX(back_end - sold_end) OVER (PARTITION BY item ORDER BY day)) AS excess FROM sums),
+taken AS (SELECT *, back_end - excess AS taken_end, LAG(back_end - excess, 1, 0) OVER d AS taken_start, LAG(excess, 1, 0) OVER d AS excess_start
+          FROM excess WINDOW d AS (PARTITION BY item ORDER BY day))
+SELECT s.item, s.day, r.day, CAST(LEAST(s.sold_end, r.taken_end) - GREATEST(s.sold_end - s.sold, r.taken_start) AS BIGINT)
+FROM taken s JOIN taken r ON s.item = r.item AND LEAST(s.sold_end, r.taken_end) > GREATEST(s.sold_end - s.sold, r.taken_start)
+UNION ALL SELECT item, NULL, day, CAST(excess - excess_start AS BIGINT) FROM taken WHERE excess > excess_start
+"""

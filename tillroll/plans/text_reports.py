@@ -3,7 +3,8 @@
 These are the project's original command-line reports: read headerless extract
 lines, keep a day range, total per key, rank, and write one tab-separated text
 file. Lines that qualify (the fields the report needs are non-empty) but hold
-an unparsable number are rejected and counted instead of summed.
+an unparsable number are rejected and counted instead of summed; with `strict`,
+one such line stops the report before it writes anything to `output`.
 
 One pass over the raw lines produces both the per-key totals and the reject
 count: rejected lines are aggregated into the null-key group of the same
@@ -63,7 +64,7 @@ def _status(candidate: Column, day: Column, start: int, end: int, values_ok: Col
 
 
 def _totals_with_rejects(
-    spark: SparkSession, classified: DataFrame, key: str, measures: dict[str, Column], staging: str
+    spark: SparkSession, classified: DataFrame, key: str, measures: dict[str, Column], staging: str, strict: bool
 ) -> tuple[DataFrame, int]:
     """Per-key measures over ok records and the number of rejected records.
 
@@ -82,6 +83,8 @@ def _totals_with_rejects(
     staged = spark.read.parquet(staging)
     row = staged.where(F.col(key).isNull()).select("_rejected").first()
     rejected = int(row[0]) if row is not None else 0
+    if strict and rejected:
+        raise ValueError(f"{rejected} lines in range hold a number that does not parse")
     return staged.where(F.col(key).isNotNull()).drop("_rejected"), rejected
 
 
@@ -91,7 +94,7 @@ def _fields(lines: DataFrame) -> DataFrame:
 
 def store_net_paid_report(
     spark: SparkSession, lines: DataFrame, output: str, work: str,
-    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END,
+    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END, strict: bool = False,
 ) -> ReportRun:
     """Top k stores by net paid from raw lines, printed smallest total first."""
     check_k(k)
@@ -105,7 +108,7 @@ def store_net_paid_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_store_sk",
-        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid"))).cast("decimal(22,2)")}, f"{work}/totals",
+        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid"))).cast("decimal(22,2)")}, f"{work}/totals", strict,
     )
     top = top_k(totals, k, [F.col("net_paid").desc(), F.col("ss_store_sk").desc()])
     order = [F.col("net_paid").asc(), F.col("ss_store_sk").asc()]
@@ -115,7 +118,7 @@ def store_net_paid_report(
 
 def item_quantity_report(
     spark: SparkSession, lines: DataFrame, output: str, work: str,
-    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END,
+    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END, strict: bool = False,
 ) -> ReportRun:
     """Top k items by quantity from raw lines, labelled, largest first."""
     check_k(k)
@@ -129,7 +132,7 @@ def item_quantity_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_item_sk",
-        {"quantity": F.sum(F.when(ok, F.col("ss_quantity").cast("bigint")))}, f"{work}/totals",
+        {"quantity": F.sum(F.when(ok, F.col("ss_quantity").cast("bigint")))}, f"{work}/totals", strict,
     )
     order = [F.col("quantity").desc(), F.col("ss_item_sk").desc()]
     top = top_k(totals, k, order).select("ss_item_sk", item_label("ss_item_sk").alias("item_label"), "quantity")
@@ -145,19 +148,21 @@ DAY_TOTALS_SCHEMA = T.StructType([
 
 def day_net_paid_inc_tax_report(
     spark: SparkSession, lines: DataFrame, output: str, work: str,
-    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END,
+    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END, strict: bool = False, full_width: bool = True,
 ) -> ReportRun:
     """Top k days by net paid including tax from whitespace-separated records.
 
     Every qualifying day's total is first saved as tab-separated text under
     `work`/day_totals (a side output others can reuse); the ranking reads it
-    back.
+    back. Records must reach the last field, the profit, unless `full_width` is off.
     """
     check_k(k)
     records = split_records(lines.select("value"))
     f = records.select(split_fields(F.col("record")).alias("f"))
     day, amount = parse_int(field("f", 0)), parse_amount(field("f", 21))
-    candidate = field("f", 0).isNotNull() & field("f", 21).isNotNull() & reaches("f", 22)
+    candidate = field("f", 0).isNotNull() & field("f", 21).isNotNull()
+    if full_width:
+        candidate &= reaches("f", 22)
     classified = f.select(
         _status(candidate, day, start, end, amount.isNotNull()).alias("status"),
         day.alias("ss_sold_date_sk"), amount.alias("ss_net_paid_inc_tax"),
@@ -165,7 +170,7 @@ def day_net_paid_inc_tax_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_sold_date_sk",
-        {"net_paid_inc_tax": F.sum(F.when(ok, F.col("ss_net_paid_inc_tax"))).cast("decimal(22,2)")}, f"{work}/totals",
+        {"net_paid_inc_tax": F.sum(F.when(ok, F.col("ss_net_paid_inc_tax"))).cast("decimal(22,2)")}, f"{work}/totals", strict,
     )
     side = f"{work}/day_totals"
     write_totals(totals.select("ss_sold_date_sk", "net_paid_inc_tax"), side)
@@ -178,21 +183,24 @@ def day_net_paid_inc_tax_report(
 
 def daily_counts_report(
     spark: SparkSession, lines: DataFrame, output: str, work: str,
-    start: int = DEFAULT_START, end: int = DEFAULT_END,
+    start: int = DEFAULT_START, end: int = DEFAULT_END, strict: bool = False, full_width: bool = True,
 ) -> ReportRun:
     """Sale lines per day from raw lines, ordered by day.
 
     A line counts when its day is present and it reaches the amount fields
-    (some field at position 20 or later is non-empty).
+    (some field at position 20 or later is non-empty), or whatever its width with
+    `full_width` off.
     """
     f = _fields(lines)
     day = parse_int(field("f", 0))
-    candidate = field("f", 0).isNotNull() & reaches("f", 20)
+    candidate = field("f", 0).isNotNull()
+    if full_width:
+        candidate &= reaches("f", 20)
     classified = f.select(_status(candidate, day, start, end, F.lit(True)).alias("status"),
                           day.alias("ss_sold_date_sk"))
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
-        spark, classified, "ss_sold_date_sk", {"sales_count": F.count_if(ok)}, f"{work}/totals",
+        spark, classified, "ss_sold_date_sk", {"sales_count": F.count_if(ok)}, f"{work}/totals", strict,
     )
     order = [F.col("ss_sold_date_sk").asc()]
     write_report(totals, output, [F.col("ss_sold_date_sk"), F.col("sales_count")], order)
@@ -201,7 +209,7 @@ def daily_counts_report(
 
 def floor_space_report(
     spark: SparkSession, sales_lines: DataFrame, store_lines: DataFrame, output: str, work: str,
-    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END,
+    k: int = 10, start: int = DEFAULT_START, end: int = DEFAULT_END, strict: bool = False,
 ) -> ReportRun:
     """K stores ranked by floor space, then net paid, from both raw extracts.
 
@@ -222,7 +230,7 @@ def floor_space_report(
     ok = F.col("status") == OK
     totals, rejected = _totals_with_rejects(
         spark, classified, "ss_store_sk",
-        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid"))).cast("decimal(22,2)")}, f"{work}/totals",
+        {"net_paid": F.sum(F.when(ok, F.col("ss_net_paid"))).cast("decimal(22,2)")}, f"{work}/totals", strict,
     )
     totals = totals.where(F.col("net_paid") != 0)
 
