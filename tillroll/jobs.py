@@ -16,6 +16,7 @@ from tillroll.plans import (
     data_quality,
     gap_repair,
     ingest,
+    live_store_days as store_day_changes,
     loads,
     models,
     month_ledger,
@@ -420,6 +421,16 @@ def store_month_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return month_ledger.write_ledger(spark, f"{run}/table", f"{run}/ledger")
 
 
+def live_store_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the extract lines year of arrival by year of arrival, then read the store days."""
+    lines = read_sales_lines(spark, tables_dir)
+    table = run_folder(spark, "live_store_days")
+    arrival_year = F.year("loaded_at")
+    for (year,) in lines.select(arrival_year.alias("year")).distinct().orderBy("year").collect():
+        store_day_changes.apply_lines(spark, lines.where(arrival_year.eqNullSafe(F.lit(year))), table, str(year))
+    return store_day_changes.read_store_days(spark, table)
+
+
 def trailing_net_paid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "trailing_net_paid_quantiles")
     stored_quantiles.add_sales(_sales(spark, tables_dir), f"{run}/table", "all", f"{run}/work")
