@@ -227,3 +227,10 @@ def test_customers_without_a_dated_purchase_are_scored(spark, tables_root):
     row = scores.where("ss_customer_sk = -5").first()
     assert 0 <= row["return_probability"] <= 1 and row["recency_days"] is None
     assert scores.count() == sales.select("ss_customer_sk").dropna().distinct().count() + 1
+
+
+def test_pairs_of_large_equal_receipts(spark):
+    sales = spark.range(25).selectExpr("id as ss_ticket_number", "explode(sequence(1, 40)) as ss_item_sk")
+    found = baskets.frequent_item_pairs(sales).collect()
+    assert len(found) == 40 * 39 // 2
+    assert all(x["item_a"] < x["item_b"] and x["tickets"] == 25 and x["support"] == 1 for x in found)

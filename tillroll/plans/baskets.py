@@ -1,10 +1,11 @@
 """Market-basket analysis: item pairs, frequent item sets and association rules.
 
-A basket is the set of distinct items on one receipt. Mining runs on Spark
-MLlib's FP-Growth, a parallel FP-tree algorithm: items are counted with a
-distributed aggregate, each basket is split into conditional transactions
-sent to the partition of one item, and every partition grows its own trees.
-No step enumerates all item pairs of a basket or gathers baskets in one task.
+A basket is the set of distinct items on one receipt. Pairs are counted
+directly, with an aggregate that can spill: no task holds more than one basket
+at once. Larger sets come from Spark MLlib's FP-Growth, a parallel FP-tree
+algorithm: items are counted with a distributed aggregate, each basket is split
+into conditional transactions sent to the partition of one item, and every
+partition grows its own trees.
 """
 
 from __future__ import annotations
@@ -41,6 +42,23 @@ def min_count_for(min_support: float, total: int) -> int:
     return max(1, math.ceil(min_support * total - 1e-9))
 
 
+def pair_counts(basket_df: DataFrame, min_count: int) -> DataFrame:
+    """(item_a, item_b, n): every two items, the smaller first, that n >= `min_count` baskets hold both.
+
+    `items` has no repeats. A pair is never more frequent than its items, so
+    others are left out first. `basket_df` is read twice.
+    """
+    numbered = basket_df.select(F.monotonically_increasing_id().alias("basket"), "items")
+    single = numbered.select("basket", F.explode("items").alias("item"))
+    frequent = single.groupBy("item").count().where(F.col("count") >= min_count).select("item")
+    kept = single.join(F.broadcast(frequent), "item", "left_semi")  # a part of the catalogue
+    kept = kept.groupBy("basket").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    first = kept.select("items", F.posexplode("items").alias("place", "item_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = first.select("item_a", F.explode(later).alias("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+
+
 def frequent_item_sets(sales: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Every item set found in at least min_support of the receipts, any size."""
     b = materialise(baskets(sales))
@@ -62,10 +80,7 @@ def frequent_item_pairs(sales: DataFrame, min_tickets: int | None = None) -> Dat
     total = b.count()
     if min_tickets is None:
         min_tickets = max(20, math.ceil(0.0002 * total))
-    model = _fit(b, total, min_tickets)
-    pairs = model.freqItemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("item_a"), F.array_max("items").alias("item_b"),
-        F.col("freq").cast("bigint").alias("tickets"))
+    pairs = pair_counts(b, min_tickets).withColumnRenamed("n", "tickets")
     return pairs.withColumn("support", F.col("tickets").cast("double") / F.lit(float(total)))
 
 
