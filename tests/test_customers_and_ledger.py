@@ -173,3 +173,10 @@ def test_ledger_matches_sql_however_lines_are_loaded(spark, tables_root, folder)
     assert len(want) > 20
     assert_same(month_ledger.read_ledger(spark, table).collect(), want, False)
     assert_same(jobs.store_month_ledger(spark, f"{tables_root}/{folder}").collect(), want, False)
+
+
+def test_recommendations_for_many_like_customers(spark):
+    alike = spark.range(31).selectExpr("id as ss_customer_sk", "explode(sequence(1, if(id = 0, 39, 40))) as ss_item_sk")
+    others = spark.range(100, 160).selectExpr("id as ss_customer_sk", "100 as ss_item_sk")
+    found = item_recommendations(alike.union(others), k=2).where("ss_customer_sk = 0").orderBy("rank").collect()
+    assert [x["ss_item_sk"] for x in found] == [40, 100]
