@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillroll.llm import hard_negatives, near_vectors
+from tillroll.llm import hard_negatives, near_vectors, similar_vectors
 from tillroll.llm.periodic_runs import collapse, find_runs, repetitions
 
 
@@ -112,3 +112,14 @@ def test_near_vectors(spark, monkeypatch):
         found = near_vectors.near_groups(table.repartition(3)).collect()
         assert {x["id"]: (x["n_links"], x["component_id"], x["kept"]) for x in found} == expected
     assert near_vectors.near_groups(table.limit(0)).count() == 0
+
+
+def test_copies_of_anchors_are_not_broadcast(spark):
+    rows = spark.range(40).selectExpr("id", "1 as label", "array(id, 1L) as vector")
+    anchors = rows.selectExpr("*", "array(struct(-9L as low, 9999L as high)) as ranges")
+    blocks, count = hard_negatives._in_blocks(rows, ["id", "label", "vector"], 8, "block")
+    found = hard_negatives.best_in_ranges(anchors, blocks, count, 2, same_label=True)
+    products = similar_vectors.top_products(rows, rows)
+    for table in (found, products):
+        assert table.count() >= 80
+        assert "BroadcastHashJoin" not in table._jdf.queryExecution().executedPlan().toString()

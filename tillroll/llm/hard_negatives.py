@@ -114,8 +114,12 @@ def best_in_ranges(anchors: DataFrame, blocks: DataFrame, block_count: int, k: i
     has the candidates. They have the anchor's label or, if not `same_label`, another.
     """
     shelves, shelf_count = _in_blocks(anchors, ["id", "label", "vector", "ranges"], SHELF_ANCHORS, "shelf")
-    to_blocks = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))).alias("block")
-    pairs = blocks.join(shelves.select("shelf", "shelf_rows", to_blocks), "block")
+    numbers = lambda count, name: F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+    tasks = min(block_count * shelf_count, 20_000)
+    to_shelves = blocks.select("block", "block_rows", numbers(shelf_count, "shelf")).repartition(tasks, "block", "shelf")
+    to_blocks = shelves.select("shelf", "shelf_rows", numbers(block_count, "block")).repartition(tasks, "block", "shelf")
+    # Spark takes a shelf's size for that of all its copies, and would gather these on the driver to broadcast them.
+    near = to_shelves.join(to_blocks.hint("merge"), ["block", "shelf"])
 
     @F.arrow_udf("array<struct<anchor_id:bigint, range:int, id:bigint, score:bigint>>")
     def search(block_rows: pa.Array, shelf_rows: pa.Array) -> pa.Array:
@@ -142,7 +146,6 @@ def best_in_ranges(anchors: DataFrame, blocks: DataFrame, block_count: int, k: i
         kind = pa.struct([("anchor_id", pa.int64()), ("range", pa.int32()), ("id", pa.int64()), ("score", pa.int64())])
         return pa.array(result, pa.list_(kind))
 
-    near = pairs.repartition(min(block_count * shelf_count, 20_000), "block", "shelf")
     hits = near.select(F.explode(search("block_rows", "shelf_rows")).alias("hit")).select("hit.*")
     order = Window.partitionBy("anchor_id", "range").orderBy(F.desc("score"), "id")
     return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
