@@ -45,7 +45,8 @@ def number_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") ->
     blocks = placed.groupBy("file_path", "block").agg(F.count("*").alias("n"), F.min("place").alias("first"))
     offsets = blocks.select(
         "file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("offset"))
-    return placed.join(offsets, ["file_path", "block"]).select(
+    # One row per file block, no more than the list of files to read; so the lines themselves aren't shuffled.
+    return placed.join(F.broadcast(offsets), ["file_path", "block"]).select(
         "file_name", (F.col("place") + F.col("offset")).alias("line_number"), "loaded_at", "value")
 
 
