@@ -321,9 +321,9 @@ def start_extract_folder_load(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, batch_folder(f"{output}/lines", batch_id), "overwrite")
-        parsed = parse_sales_lines(lines)
-        write_routed(parsed, batch_folder(f"{output}/rows", batch_id), "overwrite")
-        write_totals(parsed, batch_id)
+        rows = batch_folder(f"{output}/rows", batch_id)
+        schema = write_routed(parse_sales_lines(lines), rows, "overwrite")
+        write_totals(batch.sparkSession.read.schema(schema).parquet(rows), batch_id)
 
     return _start(with_places(files).writeStream.foreachBatch(load), checkpoint, trigger, "extract_folder_load")
 
