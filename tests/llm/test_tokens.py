@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -56,6 +57,18 @@ def test_merges_and_decoding_are_exact(spark, documents):
     assert [codec.decode(x) for x in some] == [tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in some]
 
 
+def test_packing_leaves_no_pieces_in_its_workers(spark):
+    content = vocabulary("word_bpe_49k.json")
+    table = spark.range(64).repartition(64).select(F.lit("one two three").alias("text"))
+    assert table.select(packing.token_pieces(F.col("text"), content).alias("pieces")).where("size(pieces) = 1").count() == 64
+
+    @F.arrow_udf("long")
+    def held(texts: pa.Array) -> pa.Array:
+        return pa.array([len(library_encoder(content).known)] * len(texts), pa.int64())
+
+    assert table.select(held("text").alias("held")).agg(F.max("held")).first()[0] == 0
+
+
 def test_token_files_give_back_what_was_written(spark, documents):
     content = vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(content)
