@@ -57,6 +57,13 @@ def test_merges_and_decoding_are_exact(spark, documents):
     assert [codec.decode(x) for x in some] == [tokenizer.decode(x.tolist(), skip_special_tokens=False) for x in some]
 
 
+def test_texts_are_encoded_once_for_all_uses(documents, capsys):
+    content = vocabulary("byte_bpe_50k.json")
+    encoded = documents.select(bpe.encode(F.col("text"), content).alias("ids"))
+    encoded.select(F.size("ids"), bpe.decode(F.col("ids"), content)).explain()
+    assert capsys.readouterr().out.count("ids_of(text") == 1
+
+
 def test_packing_leaves_no_pieces_in_its_workers(spark):
     content = vocabulary("word_bpe_49k.json")
     table = spark.range(64).repartition(64).select(F.lit("one two three").alias("text"))
