@@ -64,6 +64,16 @@ def test_texts_are_encoded_once_for_all_uses(documents, capsys):
     assert capsys.readouterr().out.count("ids_of(text") == 1
 
 
+def test_an_encoder_keeps_as_many_pieces_as_it_is_told():
+    content, words = vocabulary("byte_bpe_50k.json"), " ".join(f"w{k}" for k in range(600))
+    for most, again in ((2000, 0), (100, 600)):
+        encoder, asked = library_encoder(content, most), []
+        first = encoder.ids(words).tolist()
+        encode = encoder.known.encode
+        encoder.known.encode = lambda piece, encode=encode, asked=asked: asked.append(piece) or encode(piece)
+        assert encoder.ids(words).tolist() == first and len(asked) == again
+
+
 def test_packing_leaves_no_pieces_in_its_workers(spark):
     content = vocabulary("word_bpe_49k.json")
     table = spark.range(64).repartition(64).select(F.lit("one two three").alias("text"))
