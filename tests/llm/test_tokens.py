@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import bpe, packing, token_files
+from tillroll.llm import bpe, chunks, packing, token_files
 from tillroll.llm.vocabulary import library_encoder, read_vocabulary
 from tillroll.session import run_folder
 
@@ -86,6 +86,14 @@ def test_packing_leaves_no_pieces_in_its_workers(spark):
     assert table.select(held("text").alias("held")).agg(F.max("held")).first()[0] == 0
 
 
+def test_forgotten_pieces_give_their_memory_back(monkeypatch):
+    encoder, released = library_encoder(vocabulary("word_bpe_49k.json")), []
+    monkeypatch.setattr(chunks, "release_memory", lambda: released.append(len(encoder.known) + len(encoder.known.older)))
+    encoder.ids("one two three")
+    encoder.forget()
+    assert released == [0]
+
+
 def test_token_files_give_back_what_was_written(spark, documents):
     content = vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(content)
