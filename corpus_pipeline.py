@@ -12,22 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import jobs, language, repeated_passages, simhash, text_quality
-from tillroll.session import run_folder
+from tillroll.session import run_folder, small_batches
 from tillroll.sources.tables import read_table
 
 
-#: Rows that Python workers get at once, with their whole texts.
-BATCH_ROWS = "500"
-
-
-def small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few hundred at a time, so that batches of long ones don't fill an executor's memory.
-
-    Stays set for the session, because tables are computed after a stage returns.
-    """
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-
-
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language is clear. The documents' own labels teach it; without any, all stay."""
     small_batches(spark)

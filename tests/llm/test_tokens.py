@@ -94,6 +94,19 @@ def test_forgotten_pieces_give_their_memory_back(monkeypatch):
     assert released == [0]
 
 
+def test_byte_pairs_leave_nothing_in_their_workers(spark):
+    content = vocabulary("byte_bpe_50k.json")
+    table = spark.range(64).repartition(64).select(F.lit("zebrafishes unwontedly dozed").alias("text"))
+    assert table.select(bpe.encode(F.col("text"), content).alias("ids")).where("size(ids) > 3").count() == 64
+
+    @F.arrow_udf("long")
+    def held(texts: pa.Array) -> pa.Array:
+        encoder = bpe.codec(content).encoder
+        return pa.array([len(encoder.known) + len(encoder.known.older)] * len(texts), pa.int64())
+
+    assert table.select(held("text").alias("held")).agg(F.max("held")).first()[0] == 0
+
+
 def test_token_files_give_back_what_was_written(spark, documents):
     content = vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_str(content)
