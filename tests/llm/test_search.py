@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillroll.llm import edit_fingerprints, repeated_passages, similar_vectors, simhash
 from tillroll.llm.components import components
+from tillroll.session import settings
 
 
 def made_up_texts(count: int, words: int = 60) -> list[str | None]:
@@ -78,6 +80,13 @@ def test_components_of_chains_and_empty_links(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_documents_are_shuffled_once_to_find_passages_and_to_take_them_out(spark):
+    docs = spark.range(9).selectExpr("id as doc_id", "'a b' as text", "'aa' as lang", "3L as n_chars")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = corpus_pipeline.new_passages(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[id#\w+, tie#\w+, document#", plan)
+
+
 def test_repeated_passages(spark, monkeypatch):
     texts = made_up_texts(200)
     expected, seen = {}, set()
