@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tillroll.llm import hard_negatives, near_vectors, similar_vectors
@@ -114,6 +115,30 @@ def test_near_vectors(spark, monkeypatch):
     assert near_vectors.near_groups(table.limit(0)).count() == 0
 
 
+def test_lists_are_compared_only_near_their_plane(monkeypatch):
+    angles = np.linspace(0, np.pi / 2, 600)
+    vectors = np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    model = near_vectors.Quantiser(np.eye(2), [np.linspace(-1, 1, 50)[:, None]] * 2)
+    home = model.lists(vectors, 0.1)[0]
+    codes, off = model.codes(vectors, home)
+    ids = np.arange(600)
+    ids[305] = 295  # two vectors of one id are no partners
+    copies = ids % 3 + 1
+    parts = [pa.array(ids), pa.array(copies), pa.array(vectors.tolist()), pa.array([x.tobytes() for x in codes]), pa.array(off)]
+    rows = pa.StructArray.from_arrays(parts, ["node", "copies", "vector", "code", "off"])
+    left, right = (rows.filter(pa.array(home == x)) for x in (0, 1))
+    looked_up, summed = [], near_vectors.Quantiser.squared_distances
+    monkeypatch.setattr(near_vectors, "STEP", 10)
+    monkeypatch.setattr(near_vectors.Quantiser, "squared_distances", lambda *x: looked_up.append(len(x[1]) * len(x[3])) or summed(*x))
+    cosine = float(np.cos(0.1))
+    counts, links = near_vectors._partners(model, (0, 1), left, right, False, cosine)
+    linked = (vectors @ vectors.T >= cosine) & (home[:, None] != home) & (ids[:, None] != ids)
+    expected = [(int(k), int(n)) for k, n in zip(ids, linked @ copies, strict=True) if n]
+    assert sorted(counts) == sorted(expected) and len(counts) > 70
+    assert {x for link in links for x in link} == {k for k, _ in expected}
+    assert linked.sum() // 2 <= sum(looked_up) < linked.sum()
+
+
 def test_copies_of_anchors_are_not_broadcast(spark):
     rows = spark.range(40).selectExpr("id", "1 as label", "array(id, 1L) as vector")
     anchors = rows.selectExpr("*", "array(struct(-9L as low, 9999L as high)) as ranges")

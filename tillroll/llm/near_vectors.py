op13_near_vectors: compare vectors of two lists only near their plane

Symptom: Grouping near vectors took 3741 CPU seconds per GB of input, 2769 of them in Python, and CPU time grew faster than the input (to the power 1.39).
Evidence: One stage, which compares lists block by block, ran 61 of 78 task seconds on 0.02 GB. A profile of it showed two thirds of the time in looking up distances value by value, and a quarter in work on whole tables of pairs.
Fix: Two lists now look up only pairs whose distances to the plane between them allow partners, a look-up copies a whole line of the table, and partners are counted from the pairs found. Rows no longer carry the lists they visit through the shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 340 -> 243 s, shuffle 0.53 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11818 -> 2927 s, shuffle 49.98 -> 31.62 GB, spill 31.10 -> 5.53 GB, read 1.93 -> 1.83 GB, longest task 219 -> 115 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 0.6 GB of input CPU 405 -> 247 s, shuffle 0.38 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,7 +9,8 @@ known, so no partner is passed over, and the cosine of those left is computed ex
 Which lists to visit follows from geometry: if two vectors at most r apart lie on
 different sides of the plane halfway between two centroids, one of them is within
 r / 2 of the plane. So it is enough that every vector visits the lists behind planes
-that near, and no pair is lost.
+that near, and no pair is lost. When two lists meet, the distances of two partners to
+the plane add up to r at most, so most pairs of well separated lists need no look at all.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SAMPLE, MOST_LISTS = 16_384, 1024
 #: Vectors in a list on average, and about the most of a list that are compared at once.
 LIST_ROWS, PART_ROWS = 4096, 4096
 PARTS, TYPICAL = 8, 256
-STEP, PAIRS = 256, 32_768
+STEP, PAIRS = 128, 32_768
 
 
 def k_means(rows: np.ndarray, count: int, turns: int = 8) -> np.ndarray:
@@ -76,6 +77,11 @@ class Quantiser:
         behind = to_all - to_all[np.arange(len(rows)), own][:, None]
         return own, behind <= between * apart * (1 + 1e-9) + 1e-9
 
+    def behind(self, rows: np.ndarray, own: int, other: int) -> np.ndarray:
+        """Distance of rows of one list to the plane halfway to another, times that between the centroids."""
+        here, there = self.centres[own], self.centres[other]
+        return (there @ there - here @ here) / 2 - rows @ (there - here)
+
     def codes(self, rows: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's code, and how far it is from what the code stands for."""
         rest = self.split(rows - self.centres[own])
@@ -84,11 +90,14 @@ class Quantiser:
         return codes.astype(np.uint8), np.sqrt(off)
 
     def squared_distances(self, rows: np.ndarray, centre: int, codes: np.ndarray) -> np.ndarray:
-        """From each row to what each code of one list stands for, summed from tables."""
-        total = np.zeros((len(rows), len(codes)), np.float32)
+        """From what each code of one list stands for to each row, summed from tables.
+
+        A table has one line for each typical part, so that a look-up copies a whole line.
+        """
+        total = np.zeros((len(codes), len(rows)), np.float32)
         for x, y, code in zip(self.split(rows - self.centres[centre]), self.parts, codes.T, strict=True):
-            table = (x**2).sum(axis=1)[:, None] - 2 * x @ y.T + (y**2).sum(axis=1)
-            total += table.astype(np.float32)[:, code]
+            table = (y**2).sum(axis=1)[:, None] - 2 * y @ x.T + (x**2).sum(axis=1)
+            total += table.astype(np.float32)[code]
         return total
 
 
@@ -117,36 +126,37 @@ def _partners(
 ) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Compare rows of one list with those of another, or with themselves: (node, partners) and links that connect them.
 
-    A pair is compared if either row visits the other's list.
+    A pair is compared if its distances to the plane between the lists add up to no more than partners are apart.
     """
     read = lambda rows, name: rows.field(name).to_numpy(zero_copy_only=False)
     ids, other_ids, copies, other_copies = read(left, "node"), read(right, "node"), read(left, "copies"), read(right, "copies")
     own, others = _unit(left.field("vector")), _unit(right.field("vector"))
     codes = np.frombuffer(b"".join(right.field("code").to_pylist()), np.uint8).reshape(len(right), -1)
-    room = (np.sqrt(2 - 2 * cosine) + read(right, "off")) * (1 + 1e-4) + 1e-4
-    going, coming = _visiting(left.field("visits"), lists[1]), _visiting(right.field("visits"), lists[0])
+    apart = np.sqrt(2 - 2 * cosine)
+    room = (apart + read(right, "off")) * (1 + 1e-4) + 1e-4
+    behind, others_behind = model.behind(own, *lists), model.behind(others, *reversed(lists))
+    most = np.linalg.norm(model.centres[lists[0]] - model.centres[lists[1]]) * apart * (1 + 1e-9) + 1e-9
+    rows, nearest = np.argsort(behind), np.argsort(others_behind)
     hits = np.zeros((len(own), len(others)), bool)
-    for rows, columns in ((np.flatnonzero(going), np.arange(len(others))), (np.flatnonzero(~going), np.flatnonzero(coming))):
-        for at in range(0, len(rows) if len(columns) else 0, STEP):
-            some = rows[at : at + STEP]
-            near = model.squared_distances(own[some], lists[1], codes[columns]) <= room[columns] ** 2
-            row, column = np.nonzero(near & (ids[some, None] != other_ids[columns]))
-            for first in range(0, len(row), PAIRS):
-                a, b = some[row[first : first + PAIRS]], columns[column[first : first + PAIRS]]
-                alike = np.einsum("ij,ij->i", own[a], others[b]) >= cosine
-                hits[a[alike], b[alike]] = True
-    counts = list(zip(ids.tolist(), (hits @ other_copies).tolist(), strict=True))
+    partners, other_partners = np.zeros(len(own), np.int64), np.zeros(len(others), np.int64)
+    for at in range(0, len(rows), STEP):
+        some = rows[at : at + STEP]
+        columns = nearest[: np.searchsorted(others_behind[nearest], most - behind[some[0]], "right")]
+        near = model.squared_distances(own[some], lists[1], codes[columns]) <= room[columns, None] ** 2
+        column, row = np.divmod(np.flatnonzero(near), len(some))
+        for first in range(0, len(row), PAIRS):
+            a, b = some[row[first : first + PAIRS]], columns[column[first : first + PAIRS]]
+            alike = (ids[a] != other_ids[b]) & (np.einsum("ij,ij->i", own[a], others[b]) >= cosine)
+            a, b = a[alike], b[alike]
+            hits[a, b] = True
+            np.add.at(partners, a, other_copies[b])
+            np.add.at(other_partners, b, copies[a])
+    counts = list(zip(ids.tolist(), partners.tolist(), strict=True))
     if not same:
-        counts += zip(other_ids.tolist(), (copies @ hits).tolist(), strict=True)
+        counts += zip(other_ids.tolist(), other_partners.tolist(), strict=True)
     return [x for x in counts if x[1]], [(int(ids[a]), int(other_ids[b])) for a, b in _joined(hits)]
 
 
-def _visiting(visits: pa.ListArray, place: int) -> np.ndarray:
-    """Which rows visit a list. Every row visits one at least."""
-    offsets = visits.offsets.to_numpy()
-    return np.logical_or.reduceat(visits.flatten().to_numpy() == place, offsets[:-1] - offsets[0])
-
-
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: no null or non-finite component, and one that isn't zero."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
@@ -193,7 +203,7 @@ def _meetings(placed: DataFrame, folder: str) -> DataFrame:
     spark = placed.sparkSession
     parts = placed.groupBy("home").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))  # one row per list
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    row = F.struct("node", "copies", "vector", "code", "off", "visits")
+    row = F.struct("node", "copies", "vector", "code", "off")
     block = F.struct(F.col("home").alias("list"), part.alias("part")).alias("block")
     placed.join(F.broadcast(parts), "home").groupBy(block).agg(F.collect_list(row).alias("rows")).write.parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
