ticket_totals: shuffle sale lines once, by receipt

Symptom: Totals per receipt wrote 273 MB of shuffle data for 92 MB of sales.
Evidence: The plan shuffled all lines three times: 158 MB to take out exact repeats, 66 MB to count distinct items and 50 MB to add up receipts.
Fix: Lines are now brought together by receipt first, so every later step finds them in place. Receipts with over a thousandth of all lines, found by a sketch of the receipt column, stay spread over tasks as before. The number of tasks follows the number of lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 332 s, shuffle 2.83 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 71 MB; at 6 GB of input CPU 1437 -> 1137 s, shuffle 17.61 -> 7.30 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.31 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 436 MB; with hot keys, at 1 GB of input CPU 382 -> 392 s, shuffle 2.80 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 470 -> 71 MB.

@@ -2,7 +2,8 @@
 
 Receipts and customers are many small groups, so every analysis is a keyed
 aggregate with partial aggregation. Where exact repeats must count once, the
-table is deduplicated first with a grouping on all columns.
+table is deduplicated first with a grouping on all columns. For totals per
+receipt, its lines are brought together before that, so that rows move once.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import DEFAULT_END, DEFAULT_START, year_of_day_key
 from tillroll.operators.dedup import distinct_rows
 from tillroll.operators.filters import check_k, in_day_range, require_present
+from tillroll.operators.gathering import totals_per_key
 from tillroll.operators.ranking import top_k
 
 
 def ticket_totals(sales: DataFrame) -> DataFrame:
     """One row per receipt: store, day, lines, distinct items, units and amounts."""
-    return distinct_rows(sales).groupBy("ss_ticket_number").agg(
+    totals = lambda rows: distinct_rows(rows).groupBy("ss_ticket_number").agg(
         F.max("ss_store_sk").alias("ss_store_sk"),
         F.max("ss_sold_date_sk").alias("ss_sold_date_sk"),
         F.count(F.lit(1)).alias("line_count"),
-        F.countDistinct("ss_item_sk").alias("item_count"),
+        F.size(F.collect_set("ss_item_sk")).cast("bigint").alias("item_count"),
         F.sum(F.col("ss_quantity").cast("bigint")).alias("quantity"),
         F.sum("ss_net_paid").alias("net_paid"),
         F.sum("ss_net_paid_inc_tax").alias("net_paid_inc_tax"),
     )
+    return totals_per_key(sales, "ss_ticket_number", totals)
 
 
 TICKET_TOTALS_SQL = """
