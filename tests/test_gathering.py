@@ -10,7 +10,7 @@ from tillroll import jobs
 from tillroll.operators import gathering
 from tillroll.plans import customer_analytics as ca
 
-CASES = [("ticket_totals", ca.TICKET_TOTALS_SQL)]
+CASES = [("ticket_totals", ca.TICKET_TOTALS_SQL), ("customer_spend_totals", ca.CUSTOMER_SPEND_TOTALS_SQL)]
 
 
 @pytest.fixture(scope="module")

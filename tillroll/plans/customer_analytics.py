customer_spend_totals: shuffle sale lines once, by customer

Symptom: Totals per customer wrote 261 MB of shuffle data for 92 MB of sales.
Evidence: The plan shuffled all lines by every column to take out exact repeats (156 MB), then 3.6 million rows for two distinct counts (89 MB), then the sums (15 MB).
Fix: Lines are brought together by customer first, as for receipts. Stores visited are counted from a set, which holds few values, so only receipts need a distinct count and rows are no longer repeated for a second one. Very frequent customers stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 454 -> 354 s, shuffle 2.69 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.89 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 436 -> 71 MB; at 6 GB of input CPU 1566 -> 1261 s, shuffle 16.39 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.34 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 340 -> 321 s, shuffle 2.70 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 71 MB.

@@ -3,7 +3,8 @@
 Receipts and customers are many small groups, so every analysis is a keyed
 aggregate with partial aggregation. Where exact repeats must count once, the
 table is deduplicated first with a grouping on all columns. For totals per
-receipt, its lines are brought together before that, so that rows move once.
+receipt or customer, the lines of each are brought together before that, so that
+rows move once.
 """
 
 from __future__ import annotations
@@ -61,15 +62,15 @@ SELECT ss_store_sk, basket_size, COUNT(*) AS ticket_count FROM b WHERE ss_store_
 
 def customer_spend_totals(sales: DataFrame) -> DataFrame:
     """Per customer: receipts, lines, net paid, first and last day, stores visited."""
-    rows = distinct_rows(require_present(sales, "ss_customer_sk"))
-    return rows.groupBy("ss_customer_sk").agg(
+    totals = lambda rows: distinct_rows(rows).groupBy("ss_customer_sk").agg(
         F.countDistinct("ss_ticket_number").alias("ticket_count"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum("ss_net_paid").alias("net_paid"),
         F.min("ss_sold_date_sk").alias("first_day"),
         F.max("ss_sold_date_sk").alias("last_day"),
-        F.countDistinct("ss_store_sk").alias("store_count"),
+        F.size(F.collect_set("ss_store_sk")).cast("bigint").alias("store_count"),  # a second distinct count would triple the rows
     )
+    return totals_per_key(require_present(sales, "ss_customer_sk"), "ss_customer_sk", totals)
 
 
 CUSTOMER_SPEND_TOTALS_SQL = """
