@@ -139,6 +139,14 @@ def test_lists_are_compared_only_near_their_plane(monkeypatch):
     assert linked.sum() // 2 <= sum(looked_up) < linked.sum()
 
 
+def test_copies_are_matched_by_hash_first(spark):
+    values = [(1, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [1.0, 0.0]), (1, [5.0, -5.0]), (4, None), (None, [0.0, 1.0])]
+    found = near_vectors.near_groups(spark.createDataFrame(values, "id long, vector array<float>"))
+    rows = sorted(map(tuple, found.collect()), key=str)
+    assert rows == [(1, 0, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (None, 0, None, True)]
+    assert "Join [hash#" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_of_anchors_are_not_broadcast(spark):
     rows = spark.range(40).selectExpr("id", "1 as label", "array(id, 1L) as vector")
     anchors = rows.selectExpr("*", "array(struct(-9L as low, 9999L as high)) as ranges")

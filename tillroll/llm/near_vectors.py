op13_near_vectors: sort the last join by a hash of the vector

Symptom: Giving every vector its group took more JVM time than any other step.
Evidence: That join ran 6 task seconds on 0.02 GB. It sorts both sides by the vector itself, which is costly to compare.
Fix: A hash of the vector comes first in the join key, so whole vectors are compared only where hashes are equal. Equality still decides.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 340 -> 243 s, shuffle 0.53 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 11818 -> 2927 s, shuffle 49.98 -> 31.62 GB, spill 31.10 -> 5.53 GB, read 1.93 -> 1.83 GB, longest task 219 -> 115 s, peak JVM execution memory of a task 940 -> 839 MB; with hot keys, at 0.6 GB of input CPU 405 -> 247 s, shuffle 0.38 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -266,7 +266,8 @@ def near_groups(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         F.coalesce("component", "node").alias("component_id"),
     )
     component = F.coalesce("component_id", "id")
-    return rows.join(known, "vector", "left").select(
+    hashed = lambda table: table.withColumn("hash", F.xxhash64("vector"))  # sorting by it first spares comparing whole vectors
+    return hashed(rows).join(hashed(known), ["hash", "vector"], "left").select(
         "id",
         F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
         component.alias("component_id"),
